@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def count_line(word: str | Column, count: str | Column) -> Column:
@@ -17,7 +18,7 @@ def plain_pair_line(word: str | Column, count: str | Column) -> Column:
     return F.format_string("(%s,%d)", word, count)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _python_repr(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else repr(w))
 
