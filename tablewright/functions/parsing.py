@@ -40,10 +40,15 @@ def parse_number(c: str | Column) -> Column:
     )
 
 
+def finite(v: str | Column) -> Column:
+    """A double column with NaN and infinities replaced by NULL."""
+    v = _col(v)
+    return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
+
+
 def finite_value(c: str | Column) -> Column:
     """Like :func:`parse_number`, but NaN and infinite readings also give NULL."""
-    v = parse_number(c)
-    return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
+    return finite(parse_number(c))
 
 
 def star_value(c: str | Column) -> Column:
@@ -86,6 +91,7 @@ __all__ = [
     "SPECIAL_TEXT",
     "WHOLE_TEXT",
     "parse_number",
+    "finite",
     "finite_value",
     "star_value",
     "lenient_int",

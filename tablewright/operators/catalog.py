@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.catalog import normalize_language, utc_date, utc_month
-from tablewright.functions.parsing import finite_value, is_missing, lenient_int, parse_number, star_value
+from tablewright.functions.parsing import finite, finite_value, is_missing, lenient_int, parse_number
 from tablewright.operators.joins import broadcast_if_small
 
 # Catalog columns the rating report does not use.
@@ -157,13 +157,18 @@ def parsed_ratings(ratings: DataFrame) -> DataFrame:
 
 def invalid_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows whose value is not a 1-5 star, with reason missing/not_numeric/out_of_range."""
-    value = finite_value("rating")
+    v = F.col("_v")
     reason = (
         F.when(F.col("rating").isNull(), F.lit("missing"))
-        .when(value.isNull(), F.lit("not_numeric"))
-        .when(star_value("rating").isNull(), F.lit("out_of_range"))
+        .when(v.isNull(), F.lit("not_numeric"))
+        .when(~v.isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit("out_of_range"))
+    )
+    return (
+        ratings.withColumn("_v", finite_value("rating"))
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .drop("_v")
     )
-    return ratings.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
@@ -199,20 +204,20 @@ def book_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per non-NULL book_id: rows, finite values, their sum; and readable values incl. NaN.
 
     ``n_ratings`` counts rows, ``n_valid``/``sum_value`` use finite readings only,
-    ``n_read``/``sum_read`` count every reading including NaN and infinities.
+    ``n_read``/``sum_read`` count every reading including NaN and infinities. The
+    rating text is parsed once per row, in the projection below the aggregate.
     """
-    value = finite_value("rating")
-    read = parse_number("rating")
-    return (
+    values = (
         ratings.where(F.col("book_id").isNotNull())
-        .groupBy("book_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.count(value).alias("n_valid"),
-            F.sum(value).alias("sum_value"),
-            F.count(read).alias("n_read"),
-            F.sum(read).alias("sum_read"),
-        )
+        .select("book_id", parse_number("rating").alias("_read"))
+        .withColumn("_value", finite("_read"))
+    )
+    return values.groupBy("book_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.count("_value").alias("n_valid"),
+        F.sum("_value").alias("sum_value"),
+        F.count("_read").alias("n_read"),
+        F.sum("_read").alias("sum_read"),
     )
 
 
@@ -228,11 +233,10 @@ def book_mean_rating(ratings: DataFrame) -> DataFrame:
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Per book_id: counts of ratings reading 1..5 and of every other row."""
-    v = parse_number("rating")
-    stars = [F.count_if(v == float(k)).alias(f"n{k}") for k in range(1, 6)]
+    values = ratings.where(F.col("book_id").isNotNull()).select("book_id", parse_number("rating").alias("_v"))
+    stars = [F.count_if(F.col("_v") == float(k)).alias(f"n{k}") for k in range(1, 6)]
     return (
-        ratings.where(F.col("book_id").isNotNull())
-        .groupBy("book_id")
+        values.groupBy("book_id")
         .agg(*stars, F.count("*").alias("_n"))
         .select("book_id", *[f"n{k}" for k in range(1, 6)],
                 (F.col("_n") - sum(F.col(f"n{k}") for k in range(1, 6))).alias("n_other"))
@@ -377,16 +381,14 @@ def _two_level_stats(ratings: DataFrame, key: Column | str, key_name: str, extra
 
     Rows are first reduced per (key, book_id), then per key.
     """
-    value = finite_value("rating")
-    first = (
-        ratings.groupBy(F.col(key).alias(key_name) if isinstance(key, str) else key.alias(key_name), "book_id")
-        .agg(
-            F.count("*").alias("_n"),
-            F.count(value).alias("_nv"),
-            F.sum(value).alias("_sv"),
-            F.min("rated_at").alias("_first"),
-            F.max("rated_at").alias("_last"),
-        )
+    k = F.col(key) if isinstance(key, str) else key
+    rows = ratings.select(k.alias(key_name), "book_id", "rated_at", finite_value("rating").alias("_v"))
+    first = rows.groupBy(key_name, "book_id").agg(
+        F.count("*").alias("_n"),
+        F.count("_v").alias("_nv"),
+        F.sum("_v").alias("_sv"),
+        F.min("rated_at").alias("_first"),
+        F.max("rated_at").alias("_last"),
     )
     return first.groupBy(key_name).agg(
         F.sum("_n").alias("n_ratings"),
@@ -414,11 +416,11 @@ def rating_trend_by_month(ratings: DataFrame) -> DataFrame:
 
 def daily_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per UTC day of rating time: rows, valid values and their mean."""
-    value = finite_value("rating")
-    return ratings.groupBy(utc_date("rated_at").alias("day")).agg(
+    rows = ratings.select(utc_date("rated_at").alias("day"), finite_value("rating").alias("_v"))
+    return rows.groupBy("day").agg(
         F.count("*").alias("n_ratings"),
-        F.count(value).alias("n_valid"),
-        F.avg(value).alias("mean_rating"),
+        F.count("_v").alias("n_valid"),
+        F.avg("_v").alias("mean_rating"),
     )
 
 
