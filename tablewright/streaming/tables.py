@@ -37,9 +37,13 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/version={batch_id}"
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, root: str, schema: str, before: int | None = None, versions: list[int] | None = None
+) -> DataFrame:
     """The latest committed version (optionally the latest below ``before``), or an empty table."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    if versions is None:
+        versions = committed_versions(spark, root)
+    versions = [v for v in versions if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
@@ -59,9 +63,10 @@ def merge_into_snapshot(
     ``combine(previous, updates)`` returns the new full table; both inputs have
     ``schema``. Returns False when the version already exists (the batch was merged).
     """
-    if batch_id in committed_versions(spark, root):
+    versions = committed_versions(spark, root)
+    if batch_id in versions:
         return False
-    previous = read_snapshot(spark, root, schema, before=batch_id)
+    previous = read_snapshot(spark, root, schema, before=batch_id, versions=versions)
     merged = combine(previous, updates)
     merged.write.mode("overwrite").parquet(version_path(root, batch_id))
     _log_commit(spark, root, batch_id)
