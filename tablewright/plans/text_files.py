@@ -19,6 +19,7 @@ from tablewright.sources.files import (
     write_text_lines,
 )
 from tablewright.sources.store import StoreSettings, resolve_path
+from tablewright.sources.workspace import checkpoint_shared
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def run_word_count_to_store(
     src, dst = resolve_path(src, default_root), resolve_path(dst, default_root)
     lines = read_text_lines(spark, src, store=src_store, with_file=False)
     counts = words.trimmed_word_count(lines) if trimmed else words.quoted_word_count(lines)
-    counts = counts.persist()
+    counts = checkpoint_shared(counts)
     write_text_lines(counts.select("line"), dst, store=dst_store)
     return counts.select("word", "count", "line", words.count_line("word", "count").alias("report"))
 

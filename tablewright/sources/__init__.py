@@ -11,12 +11,13 @@ from tablewright.sources.files import (
     write_text_lines,
 )
 from tablewright.sources.store import StoreSettings, bucket_of, has_scheme, resolve_path
-from tablewright.sources.workspace import output_path, work_root
+from tablewright.sources.workspace import checkpoint_shared, output_path, work_root
 
 __all__ = [
     "EXPORT_DIALECT",
     "StoreSettings",
     "bucket_of",
+    "checkpoint_shared",
     "has_scheme",
     "output_path",
     "read_csv",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ def output_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """
     leaf = [uuid.uuid4().hex] if fresh else []
     return "/".join([work_root(spark), "tablewright", spark.sparkContext.applicationId, *parts, *leaf])
+
+
+def checkpoint_shared(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times (model fitting, a write followed by a
+    report): later reads come from the shared copy instead of recomputing the plan,
+    and a lost executor recovers from that copy rather than from the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
