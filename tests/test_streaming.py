@@ -53,7 +53,7 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     sr.start_book_mean_rating(sr.rating_stream(spark, landing + "/*"), table, ckpt).awaitTermination()
     # A third run with nothing new changes nothing.
     sr.start_book_mean_rating(sr.rating_stream(spark, landing + "/*"), table, ckpt).awaitTermination()
-    got = sr.read_book_rating_table(spark, table).select("book_id", "n_ratings", "n_valid", "mean_rating")
+    got = sr.read_book_mean_rating(spark, table)
     want = cat.book_rating_stats(batch).select(
         "book_id", "n_ratings", "n_valid", (F.col("sum_value") / F.col("n_valid")).alias("mean_rating")
     )
