@@ -15,7 +15,8 @@ from tablewright.functions.catalog import normalize_language, utc_month
 from tablewright.functions.parsing import lenient_int
 from tablewright.operators import catalog as cat
 from tablewright.operators import sampling
-from tablewright.sources.files import read_csv, read_parquet, read_table, write_parquet
+from tablewright.sources.commits import publish, read_published
+from tablewright.sources.files import read_csv, read_parquet, read_table
 from tablewright.sources.store import StoreSettings
 from tablewright.sources.workspace import output_path
 
@@ -40,9 +41,11 @@ def run_rating_report(
 ) -> DataFrame:
     """Read the catalog and ratings exports, build the report and save it as Parquet.
 
-    CSV inputs are read with a header and every column as text. The destination is
-    replaced as a whole and carries a _SUCCESS marker; rerunning after a stop yields
-    the same folder. Returns the saved report, read back and in report order.
+    CSV inputs are read with a header and every column as text. The report is
+    published as the newest version of the destination (Parquet with a _SUCCESS
+    marker); readers of the destination see only that version, a rerun publishes an
+    equal one, and a stopped run publishes nothing. Returns the saved report, read
+    back and in report order.
     """
     if input_format == "csv":
         books = read_csv(spark, books_path, store=store)
@@ -51,8 +54,8 @@ def run_rating_report(
         books = read_parquet(spark, books_path, store=store)
         ratings = read_parquet(spark, ratings_path, store=store)
     report = cat.book_ratings_report(books, cat.clean_ratings(ratings))
-    write_parquet(report, dst, store=store)
-    return read_parquet(spark, dst, store=store).orderBy(F.desc_nulls_last("rating"))
+    publish(report, dst, store=store)
+    return read_published(spark, dst, store=store).orderBy(F.desc_nulls_last("rating"))
 
 
 def book_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,8 +131,8 @@ def conflicting_book_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_books(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows dropped by cleaning with their reason, saved as a quarantine table."""
     dst = output_path(spark, "quarantine", "rejected_books")
-    write_parquet(cat.rejected_books(_books(spark, base_dir)), dst)
-    return read_parquet(spark, dst)
+    publish(cat.rejected_books(_books(spark, base_dir)), dst)
+    return read_published(spark, dst)
 
 
 # --- ratings ------------------------------------------------------------------------
@@ -142,15 +145,15 @@ def rating_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def invalid_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating rows that are not 1-5 stars with the reason, saved as a quarantine table."""
     dst = output_path(spark, "quarantine", "invalid_ratings")
-    write_parquet(cat.invalid_ratings(_ratings(spark, base_dir)), dst)
-    return read_parquet(spark, dst)
+    publish(cat.invalid_ratings(_ratings(spark, base_dir)), dst)
+    return read_published(spark, dst)
 
 
 def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings matching no cleaned book with the reason, saved beside the report."""
     dst = output_path(spark, "quarantine", "orphan_ratings")
-    write_parquet(cat.orphan_ratings(_books(spark, base_dir), _ratings(spark, base_dir)), dst)
-    return read_parquet(spark, dst)
+    publish(cat.orphan_ratings(_books(spark, base_dir), _ratings(spark, base_dir)), dst)
+    return read_published(spark, dst)
 
 
 def duplicate_rating_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,15 +204,18 @@ def ratings_month_folders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_month_folders(ratings: DataFrame, dst: str, store: StoreSettings | None = None) -> DataFrame:
-    """Write ratings partitioned by UTC month of rating time and return the dataset read back.
+    """Publish ratings partitioned by UTC month of rating time; return the dataset read back.
+
+    Each published version holds one ``month=yyyy-MM`` folder per month; a rerun
+    publishes a new whole version, which readers then see instead of the old one.
 
     No shuffle: each task sorts its own rows by month and writes one file per month it
     holds; rows arrive roughly in time order, so a task spans few months.
     """
     month = F.date_format(utc_month("rated_at"), "yyyy-MM")
-    write_parquet(ratings.withColumn("month", month), dst, partition_by=["month"], store=store)
+    publish(ratings.withColumn("month", month), dst, partition_by=["month"], store=store)
     schema = "book_id string, user_id string, rating string, rated_at timestamp, month string"
-    return read_parquet(ratings.sparkSession, dst, store=store, schema=schema)
+    return read_published(ratings.sparkSession, dst, schema=schema, store=store)
 
 
 # --- joins with the catalog ----------------------------------------------------------

@@ -15,9 +15,9 @@ from tablewright.sources.files import (
     read_parquet,
     read_table,
     read_text_lines,
-    write_parquet,
     write_text_lines,
 )
+from tablewright.sources.commits import publish, read_published
 from tablewright.sources.store import StoreSettings, resolve_path
 from tablewright.sources.workspace import checkpoint_shared
 
@@ -107,13 +107,14 @@ def copy_dataset(
 ) -> DataFrame:
     """Copy a Parquet dataset from one store or filesystem to another.
 
-    Bare paths resolve against ``default_root``. The destination is replaced as a whole
-    and gets a _SUCCESS marker, so a second run leaves it as after the first. Returns
-    the rows read back from the destination.
+    Bare paths resolve against ``default_root``. The copy is published as the newest
+    version of the destination (with a _SUCCESS marker), which readers then see in
+    place of any earlier copy; a second run leaves them seeing equal rows. Returns the
+    rows read back from the destination.
     """
     src, dst = resolve_path(src, default_root), resolve_path(dst, default_root)
-    write_parquet(read_parquet(spark, src, store=src_store), dst, store=dst_store)
-    return read_parquet(spark, dst, store=dst_store)
+    publish(read_parquet(spark, src, store=src_store), dst, store=dst_store)
+    return read_published(spark, dst, store=dst_store)
 
 
 __all__ = [

@@ -10,6 +10,7 @@ from tablewright.sources.files import (
     write_parquet,
     write_text_lines,
 )
+from tablewright.sources.commits import commit_write, committed, publish, read_committed, read_published
 from tablewright.sources.store import StoreSettings, bucket_of, has_scheme, resolve_path
 from tablewright.sources.workspace import checkpoint_shared, output_path, work_root
 
@@ -18,10 +19,15 @@ __all__ = [
     "StoreSettings",
     "bucket_of",
     "checkpoint_shared",
+    "commit_write",
+    "committed",
     "has_scheme",
     "output_path",
+    "publish",
     "read_csv",
+    "read_committed",
     "read_parquet",
+    "read_published",
     "read_table",
     "read_text_lines",
     "resolve_path",

@@ -88,7 +88,7 @@ def read_csv(
 def write_csv(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     store: StoreSettings | None = None,
     **options: str,
 ) -> None:
@@ -149,14 +149,14 @@ def write_text_lines(
 def write_parquet(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
     store: StoreSettings | None = None,
 ) -> None:
-    """Write Snappy Parquet parts and a _SUCCESS marker, replacing earlier output.
+    """Write Snappy Parquet parts and a _SUCCESS marker to a new folder.
 
-    The commit is Spark's job commit: files become visible only when the job
-    succeeds, so a rerun after a failure leaves the same folder as a clean run.
+    Fails when ``path`` exists. To replace a dataset, publish a new version with
+    :func:`tablewright.sources.commits.publish` instead.
     """
     writer = df.write.mode(mode).options(**_store_options(store))
     if partition_by:

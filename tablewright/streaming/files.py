@@ -36,8 +36,8 @@ def start_file_word_count(
 ) -> StreamingQuery:
     """Keep running totals in the checkpointed state store and publish updated words per batch.
 
-    Only words whose totals changed are written, under the micro-batch id, so a replayed
-    batch replaces its own earlier attempt.
+    Only words whose totals changed are committed, under the micro-batch id, so a
+    batch replayed after a restart is not stored twice.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -1,40 +1,29 @@
 """Stored tables that are updated batch by batch and survive restarts.
 
-Two layouts, both plain Parquet folders in a shared store:
+Both layouts sit on the append-only commit log of :mod:`tablewright.sources.commits`,
+so nothing is ever deleted or overwritten:
 
 * A **snapshot table** keeps one complete version per merged batch under
-  ``<root>/version=<batch_id>``. A version counts only once its entry is in the
-  table's commit log (``<root>/commits``), written after the version's data has been
-  committed; so a stop during a merge leaves the table as it was, and merging a batch
-  whose version is logged is a no-op, so replays change nothing.
+  ``<root>/version=<batch_id>``. A batch whose version is committed is skipped, so
+  merging it again changes nothing, and a stop during a merge leaves the previous
+  version as the newest committed one.
 * A **batch log** keeps the rows emitted by each micro-batch under
-  ``<root>/batch_id=<id>``; rewriting a batch replaces its folder. Reading keeps, per
-  key, the row of the highest batch (last writer wins).
+  ``<root>/batch_id=<id>``. A micro-batch replayed after a restart finds its id
+  committed and writes nothing; reading keeps, per key, the row of the highest batch
+  (last writer wins).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshot versions in the commit log, ascending."""
-    try:
-        log = spark.read.schema("version long").json(f"{root.rstrip('/')}/commits")
-    except AnalysisException:
-        return []
-    return sorted(r[0] for r in log.where(F.col("version").isNotNull()).distinct().collect())
-
-
-def _log_commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    entry = spark.createDataFrame([(batch_id,)], "version long").coalesce(1)
-    entry.write.mode("overwrite").json(f"{root.rstrip('/')}/commits/entry={batch_id}")
+from tablewright.sources.commits import commit_write, committed, read_committed
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/version={batch_id}"
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the committed snapshot versions, ascending."""
+    return sorted(committed(spark, root))
 
 
 def read_snapshot(
@@ -46,7 +35,7 @@ def read_snapshot(
     versions = [v for v in versions if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+    return read_committed(spark, root, "version", schema, keys=[versions[-1]]).drop("version")
 
 
 def merge_into_snapshot(
@@ -54,36 +43,34 @@ def merge_into_snapshot(
     root: str,
     batch_id: int,
     updates: DataFrame,
-    key: str,
     schema: str,
     combine,
 ) -> bool:
-    """Write version ``batch_id`` = previous version merged with ``updates``.
+    """Commit version ``batch_id`` = previous version merged with ``updates``.
 
     ``combine(previous, updates)`` returns the new full table; both inputs have
-    ``schema``. Returns False when the version already exists (the batch was merged).
+    ``schema``. Returns False when the version is already committed (the batch was
+    merged before).
     """
     versions = committed_versions(spark, root)
     if batch_id in versions:
         return False
     previous = read_snapshot(spark, root, schema, before=batch_id, versions=versions)
-    merged = combine(previous, updates)
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
-    _log_commit(spark, root, batch_id)
+    commit_write(combine(previous, updates), root, batch_id, "version")
     return True
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Store one micro-batch's rows once; a replay of a committed batch writes nothing."""
+    if batch_id in committed(df.sparkSession, root):
+        return False
+    commit_write(df, root, batch_id, "batch_id")
+    return True
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every stored micro-batch's rows with their ``batch_id`` (empty if none yet)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id long").parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id long")
+    """Every committed micro-batch's rows with their ``batch_id`` (empty if none yet)."""
+    return read_committed(spark, root, "batch_id", schema)
 
 
 def read_latest_rows(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:

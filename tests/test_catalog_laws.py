@@ -68,13 +68,15 @@ def test_report_order_and_top_rows(spark, sf001):
 def test_report_written_with_success_marker_and_replaced(spark, sf001, tmp_path):
     import os
 
+    from tablewright.sources.commits import published_path
+
     dst = str(tmp_path / "report")
     base = sf001.rstrip("/")
     first = plans.run_rating_report(spark, f"{base}/books.parquet", f"{base}/ratings.parquet", dst, "parquet")
-    n = first.count()
-    assert os.path.exists(os.path.join(dst, "_SUCCESS"))
+    rows = rows_multiset(first.collect())
+    assert os.path.exists(os.path.join(published_path(spark, dst), "_SUCCESS"))
     again = plans.run_rating_report(spark, f"{base}/books.parquet", f"{base}/ratings.parquet", dst, "parquet")
-    assert again.count() == n
+    assert rows_multiset(again.collect()) == rows
 
 
 def test_report_from_csv_exports(spark, tmp_path):

@@ -16,6 +16,8 @@ from tablewright.plans import text_files
 from tablewright.sources import (
     EXPORT_DIALECT,
     StoreSettings,
+    publish,
+    read_published,
     read_csv,
     read_table,
     read_text_lines,
@@ -73,11 +75,30 @@ def test_text_sink_refuses_existing_destination(spark, tmp_path):
         write_text_lines(lines, str(tmp_path / "o"))
 
 
-def test_parquet_sink_replaces(spark, tmp_path):
+def test_parquet_sink_refuses_existing_destination(spark, tmp_path):
     write_parquet(spark.range(5), str(tmp_path / "p"))
-    write_parquet(spark.range(3), str(tmp_path / "p"))
-    assert spark.read.parquet(str(tmp_path / "p")).count() == 3
     assert os.path.exists(tmp_path / "p" / "_SUCCESS")
+    with pytest.raises(AnalysisException):
+        write_parquet(spark.range(3), str(tmp_path / "p"))
+
+
+def test_publishing_replaces_without_deleting(spark, tmp_path):
+    dst = str(tmp_path / "d")
+    first = publish(spark.range(5), dst)
+    second = publish(spark.range(3), dst)
+    assert read_published(spark, dst).count() == 3
+    assert os.path.exists(os.path.join(first, "_SUCCESS")) and os.path.exists(os.path.join(second, "_SUCCESS"))
+    assert spark.read.parquet(first).count() == 5
+
+
+def test_committed_batches_are_written_once(spark, tmp_path):
+    from tablewright.streaming.tables import read_batches, write_batch
+
+    root = str(tmp_path / "log")
+    assert write_batch(spark.createDataFrame([(1,)], "x long"), root, 0)
+    assert not write_batch(spark.createDataFrame([(2,)], "x long"), root, 0)
+    assert write_batch(spark.createDataFrame([(3,)], "x long"), root, 1)
+    assert sorted(tuple(r) for r in read_batches(spark, root, "x long").collect()) == [(1, 0), (3, 1)]
 
 
 def test_store_settings_hide_credentials():
