@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.text import split_keep_trailing
-from tablewright.streaming.tables import read_latest_rows, write_batch
+from tablewright.streaming.tables import BatchLog, read_latest_rows
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
 
@@ -40,8 +40,10 @@ def start_file_word_count(
     batch replayed after a restart is not stored twice.
     """
 
+    log = BatchLog(table_root)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_root, batch_id)
+        log.write(batch, batch_id)
 
     writer = (
         running_word_counts(lines)

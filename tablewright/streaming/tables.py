@@ -68,6 +68,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
+class BatchLog:
+    """A batch log written by one running query.
+
+    The committed batch ids are read from the commit log once, when the first batch
+    arrives, and then kept up to date in memory, so each micro-batch costs one data
+    write and one log entry. A restarted query builds a new instance and reads the log
+    again, so replayed batches are still recognised.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self._done: set[int] | None = None
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        if self._done is None:
+            self._done = set(committed(df.sparkSession, self.root))
+        if batch_id in self._done:
+            return False
+        commit_write(df, self.root, batch_id, "batch_id")
+        self._done.add(batch_id)
+        return True
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Every committed micro-batch's rows with their ``batch_id`` (empty if none yet)."""
     return read_committed(spark, root, "batch_id", schema)
