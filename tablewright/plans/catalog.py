@@ -25,8 +25,8 @@ def _books(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "books")
 
 
-def _ratings(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
-    return read_table(spark, base_dir, "ratings", spread=spread)
+def _ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "ratings")
 
 
 # --- the rating report and its end-to-end job ---------------------------------------
@@ -246,25 +246,25 @@ def approx_rating_quantiles_by_language(spark: SparkSession, base_dir: str) -> D
 
 
 # --- sampling -----------------------------------------------------------------------
-# Sampling jobs draw straight after the scan (no spreading shuffle in between), so a
-# re-run task reads its split in the same order and draws the same numbers.
+# Sampling jobs draw straight after the scan, so a re-run task reads its split in the
+# same order and draws the same numbers.
 
 def sampled_mean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rating estimated from a one-percent sample."""
-    return sampling.sampled_mean_rating(_ratings(spark, base_dir, spread=False))
+    return sampling.sampled_mean_rating(_ratings(spark, base_dir))
 
 
 def stratified_rating_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """About a thousand rating rows per book language."""
-    return sampling.stratified_rating_sample(_books(spark, base_dir), _ratings(spark, base_dir, spread=False))
+    return sampling.stratified_rating_sample(_books(spark, base_dir), _ratings(spark, base_dir))
 
 
 def unit_square_draws(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with two independent uniform draws x and y."""
-    return sampling.uniform_draws(_ratings(spark, base_dir, spread=False))
+    return sampling.uniform_draws(_ratings(spark, base_dir))
 
 
 def pi_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monte Carlo estimate of pi from one unit-square draw per rating row."""
-    drawn = sampling.uniform_draws(_ratings(spark, base_dir, spread=False).select("rated_at"))
+    drawn = sampling.uniform_draws(_ratings(spark, base_dir).select("rated_at"))
     return sampling.predicate_share(drawn, sampling.within_radius("x", "y"), scale=4.0)

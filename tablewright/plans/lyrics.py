@@ -11,7 +11,7 @@ from tablewright.sources.files import read_table
 
 
 def _lyrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "lyrics")
+    return read_table(spark, base_dir, "lyrics", spread=True)
 
 
 def lyrics_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

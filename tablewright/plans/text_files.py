@@ -23,7 +23,7 @@ from tablewright.sources.workspace import checkpoint_shared
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "text_lines")
+    return read_table(spark, base_dir, "text_lines", spread=True)
 
 
 def space_split_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,14 +29,15 @@ def _store_options(store: StoreSettings | None) -> dict[str, str]:
     return store.options() if store is not None else {}
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``<base_dir>/<name>.parquet``.
 
     Parquet splits at row-group boundaries, so a file written as one row group is read
     by a single task however large it is. With ``spread`` such a narrow scan (fewer
     input partitions than the cluster's default parallelism) is spread round-robin over
-    that many partitions before any per-row work. A table stored as many files or row
-    groups already scans in parallel and is returned as read, with no extra shuffle.
+    that many partitions before any per-row work; jobs whose per-row work is heavy
+    (tokenising long texts) ask for it. A table stored as many files or row groups
+    already scans in parallel and is returned as read, with no extra shuffle.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     if spread:
