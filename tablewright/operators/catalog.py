@@ -65,14 +65,9 @@ def rejected_books(books: DataFrame) -> DataFrame:
 
 # --- profiling ----------------------------------------------------------------------
 
-def missing_counts(df: DataFrame, where: Column | None = None, cols: list[Column] | None = None) -> list[Column]:
+def missing_counts(df: DataFrame) -> list[Column]:
     """One ``count_if(missing)`` per column, aliased to the column name."""
-    out = []
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    for name in fields if cols is None else cols:
-        hit = is_missing(name, fields[name])
-        out.append(F.count_if(hit if where is None else (where & hit)).alias(name))
-    return out
+    return [F.count_if(is_missing(f.name, f.dataType.simpleString())).alias(f.name) for f in df.schema.fields]
 
 
 def missing_profile(df: DataFrame) -> DataFrame:

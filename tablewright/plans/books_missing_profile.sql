@@ -1,4 +1,4 @@
--- books_missing_profile: reference statement for DuckDB over the input tables as views.
+-- books_missing_profile: the job's result in plain SQL for DuckDB, over the input tables as views.
 SELECT count(*) FILTER (WHERE (id IS NULL OR regexp_full_match(id, '[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*'))) AS id,
   count(*) FILTER (WHERE (book_id IS NULL OR regexp_full_match(book_id, '[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*'))) AS book_id,
   count(*) FILTER (WHERE (best_book_id IS NULL OR regexp_full_match(best_book_id, '[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*'))) AS best_book_id,

@@ -1,4 +1,4 @@
--- lyrics_decade_naive_bayes: reference statement for DuckDB over the input tables as views.
+-- lyrics_decade_naive_bayes: the job's result in plain SQL for DuckDB, over the input tables as views.
 WITH s AS (SELECT DISTINCT ON (song_id) song_id, (floor(chart_year / 10) * 10)::INTEGER AS decade, lyrics FROM lyrics),
 sw AS (SELECT song_id, decade, w, count(*) AS n FROM (SELECT song_id, decade, unnest(list_filter(CASE WHEN lyrics IS NULL THEN NULL WHEN lyrics = '' THEN [''] WHEN rtrim(lower(lyrics), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(rtrim(lower(lyrics), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[ \t\n\x0B\f\r]') END, lambda t: t <> '' AND NOT list_contains({{STOP_WORDS}}, lower(t)))) AS w FROM s) GROUP BY ALL),
 ps AS (SELECT song_id, decade, sum(n) AS t FROM sw GROUP BY ALL),

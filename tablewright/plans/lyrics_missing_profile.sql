@@ -1,4 +1,4 @@
--- lyrics_missing_profile: reference statement for DuckDB over the input tables as views.
+-- lyrics_missing_profile: the job's result in plain SQL for DuckDB, over the input tables as views.
 SELECT count(*) FILTER (WHERE song_id IS NULL) AS song_id,
   count(*) FILTER (WHERE chart_rank IS NULL) AS chart_rank,
   count(*) FILTER (WHERE (song IS NULL OR regexp_full_match(song, '[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*'))) AS song,

@@ -1,4 +1,4 @@
--- orphan_ratings: reference statement for DuckDB over the input tables as views.
+-- orphan_ratings: the job's result in plain SQL for DuckDB, over the input tables as views.
 WITH st AS (
   SELECT book_id, bool_or(original_title IS NOT NULL AND original_publication_year IS NOT NULL) AS has_clean
   FROM books GROUP BY book_id)
