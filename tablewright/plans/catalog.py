@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding ``books.parquet`` and
 ``ratings.parquet`` and returns the job's result as a DataFrame. Jobs whose purpose is
-to leave a table behind (the rating report, quarantine tables, month folders) write it
-under the session's shared output folder and return what was written, read back.
+to leave a table behind (the rating report, quarantine tables, month folders) publish
+it under the session's shared output folder and return what was published, read back.
 """
 
 from __future__ import annotations
