@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import contamination, exact_dedup, language, packing, secrets, sharding, tokens
+from tablewright.llm import contamination, exact_dedup, jaccard_join, language, packing, repeats, secrets, sharding, tokens
 from tablewright.llm.frames import fold_of
 from tablewright.sources.files import read_table
 
@@ -86,3 +86,20 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard of every document, with shards of at most a mebibyte of text."""
     return sharding.assign_shards(_documents(spark, base_dir), SHARD_BYTES)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    cut = repeats.remove_repeats(_documents(spark, base_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the component of near duplicates that it belongs to."""
+    return jaccard_join.near_duplicates(_documents(spark, base_dir))
