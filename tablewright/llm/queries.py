@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import contamination, exact_dedup, jaccard_join, language, packing, repeats, secrets, sharding, tokens
+from tablewright.llm import (
+    contamination,
+    exact_dedup,
+    jaccard_join,
+    language,
+    language_model,
+    packing,
+    repeats,
+    secrets,
+    sharding,
+    tokens,
+)
 from tablewright.llm.frames import fold_of
 from tablewright.sources.files import read_table
 
@@ -40,15 +51,18 @@ def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_documents(spark, base_dir))
 
 
-def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's token pieces with their place in sequences of 4096 tokens."""
-    pieces = tokens.token_pieces(
-        _documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS
-    )
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Token pieces of these documents, with a checksum of their ids, in sequences."""
+    pieces = tokens.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token pieces with their place in sequences of 4096 tokens."""
+    return pack_documents(_documents(spark, base_dir))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document; one fold of five is never learned from."""
     documents = _documents(spark, base_dir, "lang").withColumn("held_out", fold_of() == 0)
@@ -103,3 +117,11 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the component of near duplicates that it belongs to."""
     return jaccard_join.near_duplicates(_documents(spark, base_dir))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document; one fold of five is never learned from."""
+    documents = _documents(spark, base_dir).withColumn("held_out", fold_of() == 1)
+    scores, train_tokens = language_model.score_documents(documents, documents.where("not held_out"))
+    columns = ("doc_id", "held_out", "n_tokens", "n_known")
+    return scores.select(*columns, F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

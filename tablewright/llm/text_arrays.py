@@ -109,21 +109,28 @@ def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, down
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, lower-cased (A-Z), and the offsets of each text's words."""
-    data, offsets = flat_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words begin and end (exclusive) in the bytes of all texts."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word_bytes[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | cut[1:]
-    starts = np.flatnonzero(starts)
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:])) + 1
+    return np.flatnonzero(starts), np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:])) + 1
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word, lower-cased (A-Z)."""
     sums, down = prefix_sums(LOWER[data])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, and the offsets of each text's words."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = find_words(data, offsets, word_bytes)
+    return hash_words(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
