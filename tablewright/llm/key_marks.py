@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# A bitmap of 2**MARK_BITS bits: 4 MiB.
-MARK_BITS = 25
+# A bitmap of 2**MARK_BITS bits: 16 MiB.
+MARK_BITS = 27
 PACKED = "bucket long, keys binary"
 # A task sends its keys on when it has so many.
 HELD = 1 << 22
@@ -79,7 +79,7 @@ def collect_marks(fragments: DataFrame, bits: int) -> np.ndarray:
     """The whole bitmap from rows of ``bucket`` and ``marks``."""
     size = 1 << (MARK_BITS - bits - 3)
     whole = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    for row in fragments.select("bucket", "marks").toLocalIterator():
+    for row in fragments.select("bucket", "marks").collect():
         whole[row["bucket"] * size : (row["bucket"] + 1) * size] |= np.frombuffer(row["marks"], np.uint8)
     return whole
 

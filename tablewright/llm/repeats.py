@@ -65,7 +65,8 @@ class Runs:
         first, windows = edges[:-1], np.diff(edges)
         kept = inside[first] if len(first) else np.zeros(0, bool)
         self.first, self.windows = first[kept], windows[kept]
-        self.key = least[self.first]
+        # The smallest of many hashes is a small number: mixed again, keys spread over all buckets.
+        self.key = mix(least[self.first])
         # Whether windows of the run may be equal to each other.
         after = np.minimum((self.first + self.windows + ANCHORS - 2) // ANCHORS + 1, len(loops) - 1)
         self.loops = loops[after] > loops[np.minimum(-(-self.first // ANCHORS), after)]
