@@ -8,14 +8,16 @@ asks for as many more shared shingles before a pair is compared in full.
 
 Documents with equal sets are one node of the join. Nodes that share prefix shingles are
 compared in blocks of bounded size, and a block returns only as many links as connect it.
+Nodes that one round has connected are not compared with each other in the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,13 @@ SIMILARITY = (75, 100)  # numerator and denominator of the least similarity
 # Estimated counts of shingles are kept by hash, in so many places.
 PLACE_BITS = 20
 CHUNK_BITS = 14
-# Shared prefix shingles that a document may ask for.
-MATCHES = (1, 2, 4, 8, 16)
-# Nodes in a block; two blocks meet in one task.
-BLOCK = 256
+# A document asks for at least so many shared prefix shingles, or this part of what similar
+# sets share if that is more; where candidates are many, it asks for two or four times that.
+MATCHES = 8
+MATCHES_PART = 32
+# Nodes of a cluster that are compared in one task, and those of them that every task gets.
+BLOCK = 2048
+PIVOTS = 128
 
 
 def shingle_sets(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -80,6 +85,17 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def least_overlap(size: int) -> int:
+    """The fewest shingles that a set of this size shares with a similar one."""
+    return -(-SIMILARITY[0] * size // SIMILARITY[1])
+
+
+def fewest_matches(size: int) -> int:
+    """The fewest shared prefix shingles that a set of this size asks for."""
+    least = least_overlap(size)
+    return min(least, max(MATCHES, least // MATCHES_PART))
+
+
 def prefix(shingles: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
     """The prefix of a set, and how many of its shingles another document has to share.
 
@@ -91,27 +107,28 @@ def prefix(shingles: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.n
         return shingles, 1
     count = counts[(shingles >> np.uint64(64 - PLACE_BITS)).astype(np.int64)]
     order = np.lexsort((shingles, count))
-    least = -(-SIMILARITY[0] * size // SIMILARITY[1])
+    least = least_overlap(size)
     met = np.cumsum(np.maximum(count[order] - usual, 0.0) + 1)
-    best = min((k for k in MATCHES if k <= least), key=lambda k: met[size - least + k - 1] * (1 + size / k))
+    best = min({min(k * fewest_matches(size), least) for k in (1, 2, 4)}, key=lambda k: met[size - least + k - 1] * (1 + size / k))
     return shingles[order[: size - least + best]], best
 
 
-def compare(nodes: pa.Table, apart: bool) -> list[tuple[int, int]]:
+def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int, int]]:
     """Links between nodes that are similar enough, as few as connect them.
 
-    ``apart`` compares only nodes of different blocks.
+    Two nodes of which neither is ``open`` are known to be connected.
     """
-    doc, block = (nodes.column(k).to_numpy() for k in ("doc", "block"))
-    matches = nodes.column("matches").to_numpy()
+    doc, is_open = (nodes.column(k).to_numpy() for k in ("doc", "open"))
+    sets = [x for rows in slices(nodes.to_batches()) for x in shingle_sets(rows)]
+    firsts, matches = zip(*[prefix(x, counts, usual) for x in sets], strict=True)
+    matches = np.array(matches)
 
-    def flat(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parts = [np.frombuffer(x, np.uint64) for x in nodes.column(name).to_pylist()]
+    def flat(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.array([len(p) for p in parts])
         return np.unique(np.concatenate(parts), return_inverse=True)[1], np.r_[0, np.cumsum(sizes)], sizes
 
-    prefixes, at, _ = flat("prefix")
-    shingles, inside, sizes = flat("shingles")
+    prefixes, at, _ = flat(firsts)
+    shingles, inside, sizes = flat(sets)
     in_prefix = np.zeros(int(prefixes.max(initial=0)) + 1, np.int32)
     in_set = np.zeros(int(shingles.max(initial=0)) + 1, np.int32)
     group = np.arange(len(doc))
@@ -123,8 +140,7 @@ def compare(nodes: pa.Table, apart: bool) -> list[tuple[int, int]]:
         in_prefix[own] = 0
         near = shared >= np.minimum(matches[i], matches[i + 1 :])
         near &= group[i + 1 :] != group[i]
-        if apart:
-            near &= block[i + 1 :] != block[i]
+        near &= is_open[i + 1 :] | is_open[i]
         near = np.flatnonzero(near) + i + 1
         if not len(near):
             continue
@@ -141,8 +157,17 @@ def compare(nodes: pa.Table, apart: bool) -> list[tuple[int, int]]:
     return links
 
 
-def _links(nodes: DataFrame) -> DataFrame:
-    """``a, b``: links that connect all nodes similar enough, through one another or directly."""
+def _links(nodes: DataFrame, texts: DataFrame, counted: Broadcast) -> DataFrame:
+    """``a, b``: links that connect all nodes similar enough, through one another or directly.
+
+    ``nodes`` has the shared prefix ``tokens`` of each; ``texts`` are read for those that meet.
+    They take less room than sets of hashes, which are made anew where nodes are compared.
+    """
+
+    def link(rows: pa.Table) -> pa.Table:
+        a, b = np.array(compare(rows, *counted.value), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
     postings = nodes.select("doc", F.explode("tokens").alias("token"))
     first = postings.groupBy("token").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(
@@ -151,30 +176,41 @@ def _links(nodes: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = stored(
         clusters.join(sizes, "component").select(
-            F.col("node").alias("doc"), "component", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")
+            F.col("node").alias("doc"),
+            F.col("component").alias("cluster"),
+            "size",
+            F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
         )
     )
     groups = members.count() // BLOCK + 1
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = members.withColumn("block", own).withColumn("other", other)
-    # Small clusters share groups: their nodes have no prefix shingle in common.
-    alone = F.col("blocks") == 1
-    dealt = dealt.select(
-        "doc",
-        "block",
-        F.when(alone, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(F.col("component")).alias("cluster"),
-        F.when(alone, -1).otherwise(F.least("block", "other")).alias("low"),
-        F.when(alone, -1).otherwise(F.greatest("block", "other")).alias("high"),
+    # Small clusters share tasks: their nodes have no prefix shingle in common.
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(F.col("cluster"))
+    pivot = F.pmod(F.xxhash64("doc", "cluster"), F.col("size")) < PIVOTS
+
+    def compared(nodes: DataFrame, everywhere: Column) -> DataFrame:
+        """Links within blocks; nodes that are to be ``everywhere`` are in each block."""
+        own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+        blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+        small = (F.col("blocks") == 1).alias("small")
+        dealt = nodes.select("doc", "open", small, task.alias("task"), F.explode(blocks).alias("block"))
+        return dealt.join(texts, "doc").groupBy("small", "task", "block").applyInArrow(link, "a long, b long")
+
+    links = stored(compared(members.withColumn("open", F.lit(True)), pivot))
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return links
+    # A large cluster is mostly one component by now. Only nodes outside it meet all others.
+    found = connected_components(links.join(split.select(F.col("doc").alias("a")), "a"))
+    placed = stored(
+        split.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+            "component", F.coalesce("component", "doc")
+        )
     )
-
-    def link(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        found = compare(rows, apart=key[1].as_py() != key[2].as_py())
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    sets = nodes.select("doc", "matches", "prefix", "shingles")
-    return dealt.join(sets, "doc").groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long")
+    largest = (
+        placed.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
+    )
+    rest = placed.join(largest, "cluster").withColumn("open", F.col("component") != F.col("main"))
+    return links.union(compared(rest, F.col("open")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -208,32 +244,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         for rows in slices(batches):
             out = []
             for shingles in shingle_sets(rows):
-                keys, matches = prefix(shingles, *counted.value)
+                keys, _ = prefix(shingles, *counted.value)
                 tokens = keys[key_marks.is_marked(marks.value, keys)]
-                sets = (keys.tobytes(), shingles.tobytes()) if len(tokens) else (None, None)
-                out.append((len(shingles), set_id(shingles), matches, tokens.astype(np.int64), *sets))
-            n, own, matches, tokens, keys, sets = zip(*out, strict=True)
+                # A similar set may be smaller, and so ask for fewer.
+                if len(tokens) < fewest_matches(least_overlap(len(shingles))):
+                    tokens = tokens[:0]
+                out.append((len(shingles), set_id(shingles), tokens.astype(np.int64)))
+            n, own, tokens = zip(*out, strict=True)
+            texts = [t if len(shared) else None for t, shared in zip(rows.column("text").to_pylist(), tokens, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc"),
                     pa.array(n, pa.int64()),
                     pa.array(own, pa.int64()),
-                    pa.array(matches, pa.int32()),
                     pa.array(tokens, pa.list_(pa.int64())),
-                    pa.array(keys, pa.binary()),
-                    pa.array(sets, pa.binary()),
+                    pa.array(texts, pa.string()),
                 ],
-                ["doc", "n", "own", "matches", "tokens", "prefix", "shingles"],
+                ["doc", "n", "own", "tokens", "text"],
             )
 
     described = stored(
-        documents.mapInArrow(
-            describe, "doc long, n long, own long, matches int, tokens array<long>, prefix binary, shingles binary"
-        )
+        documents.mapInArrow(describe, "doc long, n long, own long, tokens array<long>, text string")
     )
     classes = stored(described.where("n > 0").groupBy("own").agg(F.min("doc").alias("class_id")))
-    heads = described.where("size(tokens) > 0").join(classes, F.col("doc") == F.col("class_id"), "left_semi")
-    components = connected_components(_links(heads.dropDuplicates(["doc"])))
+    candidates = described.where("size(tokens) > 0")
+    heads = candidates.select("doc", "tokens").join(classes, F.col("doc") == F.col("class_id"), "left_semi")
+    components = connected_components(_links(heads, candidates.select("doc", "text"), counted))
     named = stored(
         classes.join(components, F.col("class_id") == F.col("node"), "left").select(
             "own", "class_id", F.coalesce("component", "class_id").alias("component_id")

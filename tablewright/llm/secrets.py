@@ -105,7 +105,7 @@ def fit_character_models(scanned: DataFrame) -> list[float] | None:
     return [a - b for a, b in zip(logs[1], logs[0], strict=True)]
 
 
-def find_secrets(documents: DataFrame, least_ratio: float = 1.0) -> DataFrame:
+def find_secrets(documents: DataFrame, least_ratio: float = 0.5) -> DataFrame:
     """For every row: ``doc_id``, ``base`` spans of the patterns and all ``spans``.
 
     A span has ``start``, ``rank`` (of its kind), ``end`` (exclusive; both in characters) and
