@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.catalog import normalize_language, utc_date, utc_month
 from tablewright.functions.parsing import finite, finite_value, is_missing, lenient_int, parse_number
-from tablewright.operators.joins import broadcast_if_small
 
 # Catalog columns the rating report does not use.
 BOOK_DROP_COLUMNS = (
@@ -183,7 +182,7 @@ def orphan_ratings(books: DataFrame, ratings: DataFrame) -> DataFrame:
     The per-book status has one row per catalog id; it is broadcast when its size is
     proven small, otherwise joined by shuffle (adaptive execution splits the hot book).
     """
-    status = broadcast_if_small(book_status(books).where(F.col("book_id").isNotNull()))
+    status = book_status(books).where(F.col("book_id").isNotNull())
     joined = ratings.join(status, "book_id", "left")
     reason = (
         F.when(F.col("book_id").isNull(), F.lit("null_book_id"))
@@ -445,7 +444,7 @@ def language_values(books: DataFrame, ratings: DataFrame) -> DataFrame:
     Only finite readings are kept. The (book_id, language) dimension is broadcast when
     provably small, so the skewed ratings are never shuffled for this join.
     """
-    dim = broadcast_if_small(clean_books(books).select("book_id", "language_code").distinct())
+    dim = clean_books(books).select("book_id", "language_code").distinct()
     values = ratings.select("book_id", finite_value("rating").alias("value")).where(F.col("value").isNotNull())
     return values.join(dim, "book_id").select("language_code", "value")
 

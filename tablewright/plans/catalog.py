@@ -16,7 +16,7 @@ from tablewright.functions.parsing import lenient_int
 from tablewright.operators import catalog as cat
 from tablewright.operators import sampling
 from tablewright.sources.commits import publish, read_published
-from tablewright.sources.files import read_csv, read_parquet, read_table
+from tablewright.sources.files import EXPORT_DIALECT, read_csv, read_parquet, read_table
 from tablewright.sources.store import StoreSettings
 from tablewright.sources.workspace import output_path
 
@@ -48,8 +48,8 @@ def run_rating_report(
     back and in report order.
     """
     if input_format == "csv":
-        books = read_csv(spark, books_path, store=store)
-        ratings = read_csv(spark, ratings_path, store=store)
+        books = read_csv(spark, books_path, store=store, **EXPORT_DIALECT)
+        ratings = read_csv(spark, ratings_path, store=store, **EXPORT_DIALECT)
     else:
         books = read_parquet(spark, books_path, store=store)
         ratings = read_parquet(spark, ratings_path, store=store)
@@ -262,9 +262,3 @@ def stratified_rating_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def unit_square_draws(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with two independent uniform draws x and y."""
     return sampling.uniform_draws(_ratings(spark, base_dir))
-
-
-def pi_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monte Carlo estimate of pi from one unit-square draw per rating row."""
-    drawn = sampling.uniform_draws(_ratings(spark, base_dir).select("rated_at"))
-    return sampling.predicate_share(drawn, sampling.within_radius("x", "y"), scale=4.0)

@@ -121,7 +121,7 @@ def read_text_lines(
     if not with_file:
         return df
     base = _path_part(folder)
-    full = F.url_decode(F.col("_metadata.file_path"))
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     start = F.instr(full, base + "/")
     rel = full.substr(start + F.lit(len(base) + 1), F.lit(1 << 30))
     return df.select(F.when(start > 0, rel).otherwise(full).alias("file_name"), "value")

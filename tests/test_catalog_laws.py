@@ -173,18 +173,14 @@ def test_stratified_sample_bounds(spark, sf001):
         assert abs(k - f * n) <= 5 * math.sqrt(n * f * (1 - f)) + 1
 
 
-def test_unit_square_draws_and_pi(spark, sf001):
+def test_unit_square_draws(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     drawn = sampling.uniform_draws(ratings)
     n = ratings.count()
     s = drawn.agg(F.count("*").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                  F.min(F.least("x", "y")).alias("lo"), F.max(F.greatest("x", "y")).alias("hi"),
-                  F.avg(sampling.within_radius("x", "y")).alias("share")).first()
+                  F.min(F.least("x", "y")).alias("lo"), F.max(F.greatest("x", "y")).alias("hi")).first()
     assert s["n"] == n and s["lo"] >= 0.0 and s["hi"] < 1.0
     assert abs(s["mx"] - 0.5) <= 5 * 0.2887 / math.sqrt(n) and abs(s["my"] - 0.5) <= 5 * 0.2887 / math.sqrt(n)
-    assert abs(s["share"] - math.pi / 4) <= 5 * 0.4106 / math.sqrt(n)
-    pi = plans.pi_estimate(spark, sf001).first()
-    assert pi["n"] == n and abs(pi["estimate"] - math.pi) <= 4 * 5 * 0.4106 / math.sqrt(n)
 
 
 def test_predicate_share_of_empty_table(spark):

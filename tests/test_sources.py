@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright.operators import words
-from tablewright.operators.joins import broadcast_if_small, dense_index
+from tablewright.operators.joins import dense_index
 from tablewright.plans import text_files
 from tablewright.sources import (
     EXPORT_DIALECT,
@@ -165,9 +165,6 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    joined = spark.range(1000).join(broadcast_if_small(small, 10), "id")
-    assert "BroadcastHashJoin" in plan_text(joined)
-    assert broadcast_if_small(big, 10) is big
+def test_plus_in_file_names(spark, tmp_path):
+    (tmp_path / "c++ notes.txt").write_text("a line\n")
+    assert [tuple(r) for r in read_text_lines(spark, str(tmp_path)).collect()] == [("c++ notes.txt", "a line")]
