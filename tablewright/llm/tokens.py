@@ -27,7 +27,7 @@ WHITE = "\t-\r \x85\xa0  -     　"
 # A word with the space before it, or white space up to such a space.
 UNIT = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 # A worker forgets its units when it has so many.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def _added(tokenizer: Tokenizer) -> re.Pattern | None:
