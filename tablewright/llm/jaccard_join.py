@@ -6,9 +6,9 @@ each, and at least ``k`` of them when both prefixes are ``k - 1`` longer. A docu
 prefix holds frequent shingles, and so would meet many candidates, gets a longer prefix and
 asks for as many more shared shingles before a pair is compared in full.
 
-Documents with equal sets are one node of the join. Nodes that share prefix shingles are
-compared in blocks of bounded size, and a block returns only as many links as connect it.
-Nodes that one round has connected are not compared with each other in the next.
+Documents with equal sets are one node of the join. Nodes that share enough of their prefixes
+form clusters, which are compared in blocks of bounded size, and a block returns only as many
+links as connect it. Nodes that one round has connected are not compared again in the next.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ MATCHES_PART = 32
 # Nodes of a cluster that are compared in one task, and those of them that every task gets.
 BLOCK = 2048
 PIVOTS = 128
+# Shared shingles are counted for each pair where so few nodes have a shingle in their prefix.
+FEW = 32
 
 
 def shingle_sets(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -120,15 +122,16 @@ def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int
     """
     doc, is_open = (nodes.column(k).to_numpy() for k in ("doc", "open"))
     sets = [x for rows in slices(nodes.to_batches()) for x in shingle_sets(rows)]
-    firsts, matches = zip(*[prefix(x, counts, usual) for x in sets], strict=True)
-    matches = np.array(matches)
+    firsts = [prefix(x, counts, usual)[0] for x in sets]
 
     def flat(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.array([len(p) for p in parts])
         return np.unique(np.concatenate(parts), return_inverse=True)[1], np.r_[0, np.cumsum(sizes)], sizes
 
-    prefixes, at, _ = flat(firsts)
+    prefixes, at, in_front = flat(firsts)
     shingles, inside, sizes = flat(sets)
+    rest = sizes - in_front
+    least, whole = SIMILARITY
     in_prefix = np.zeros(int(prefixes.max(initial=0)) + 1, np.int32)
     in_set = np.zeros(int(shingles.max(initial=0)) + 1, np.int32)
     group = np.arange(len(doc))
@@ -138,7 +141,8 @@ def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int
         in_prefix[own] = 1
         shared = np.add.reduceat(in_prefix[prefixes[at[i + 1] :]], at[i + 1 : -1] - at[i + 1])
         in_prefix[own] = 0
-        near = shared >= np.minimum(matches[i], matches[i + 1 :])
+        # What two sets share is in both prefixes, or behind the one that ends first.
+        near = (shared + np.maximum(rest[i], rest[i + 1 :])) * (least + whole) >= least * (sizes[i] + sizes[i + 1 :])
         near &= group[i + 1 :] != group[i]
         near &= is_open[i + 1 :] | is_open[i]
         near = np.flatnonzero(near) + i + 1
@@ -150,17 +154,59 @@ def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int
             if group[j] == group[i]:
                 continue
             both = int(in_set[shingles[inside[j] : inside[j + 1]]].sum())
-            if SIMILARITY[1] * both >= SIMILARITY[0] * (sizes[i] + sizes[j] - both):
+            if whole * both >= least * (sizes[i] + sizes[j] - both):
                 links.append((int(doc[i]), int(doc[j])))
                 group[group == group[j]] = group[i]
         in_set[own] = 0
     return links
 
 
+def _clusters(nodes: DataFrame) -> DataFrame:
+    """``node, component``: clusters outside which no two nodes are similar enough.
+
+    ``nodes`` has the prefix shingles of each that others share (``tokens``), the size ``n`` of
+    its set, how many shingles are behind the prefix (``rest``), and how many of the tokens it
+    has in common with any similar node at ``least``. Tokens that few nodes have are counted for
+    each pair of these, and link it where similar sets would share as many; those of one
+    passage mostly lie in the same nodes, and count together. Only a node with enough tokens
+    that many nodes have could be similar to another by these alone: they link such nodes.
+    """
+    postings = nodes.select("doc", "least", F.explode("tokens").alias("token"))
+    members = F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("members")
+    shared = stored(postings.groupBy("token").agg(F.count("*").alias("size"), members).where("size > 1"))
+
+    frequent = stored(postings.join(shared.where(F.col("size") > FEW), "token").select("doc", "least", "token"))
+    held = frequent.groupBy("doc").agg(F.count("*").alias("many"))
+    linked = frequent.join(held, "doc").where("many >= least").select("doc", "token")
+    first = linked.groupBy("token").agg(F.min("doc").alias("b"))
+    stars = linked.join(first, "token").select(F.col("doc").alias("a"), "b")
+
+    passages = shared.where(F.col("size") <= FEW).groupBy("size", "members").agg(
+        F.min("token").alias("token"), F.count("*").alias("weight")
+    )
+    together = (
+        nodes.join(held, "doc", "left")
+        .fillna(0, "many")
+        .select(F.struct("doc", "n", "rest", "many").alias("node"), F.explode("tokens").alias("token"))
+        .join(passages, "token")
+        .groupBy("token", "weight")
+        .agg(F.collect_list("node").alias("nodes"))
+        .select("weight", "nodes", F.explode("nodes").alias("a"))
+        .select("weight", "a", F.explode("nodes").alias("b"))
+        .where("a.doc < b.doc")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("shared"))
+    )
+    similar, whole = SIMILARITY
+    most = F.col("shared") + F.least("a.many", "b.many") + F.greatest("a.rest", "b.rest")
+    pairs = together.where(most * (similar + whole) >= similar * (F.col("a.n") + F.col("b.n")))
+    return connected_components(stars.union(pairs.select("a.doc", "b.doc")))
+
+
 def _links(nodes: DataFrame, texts: DataFrame, counted: Broadcast) -> DataFrame:
     """``a, b``: links that connect all nodes similar enough, through one another or directly.
 
-    ``nodes`` has the shared prefix ``tokens`` of each; ``texts`` are read for those that meet.
+    ``nodes`` are as for the clusters; ``texts`` are read for those that meet.
     They take less room than sets of hashes, which are made anew where nodes are compared.
     """
 
@@ -168,11 +214,7 @@ def _links(nodes: DataFrame, texts: DataFrame, counted: Broadcast) -> DataFrame:
         a, b = np.array(compare(rows, *counted.value), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    postings = nodes.select("doc", F.explode("tokens").alias("token"))
-    first = postings.groupBy("token").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(
-        postings.withColumnRenamed("token", "own").join(first, F.col("own") == F.col("token")).select(F.col("doc").alias("a"), "b")
-    )
+    clusters = _clusters(nodes)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = stored(
         clusters.join(sizes, "component").select(
@@ -183,7 +225,7 @@ def _links(nodes: DataFrame, texts: DataFrame, counted: Broadcast) -> DataFrame:
         )
     )
     groups = members.count() // BLOCK + 1
-    # Small clusters share tasks: their nodes have no prefix shingle in common.
+    # Small clusters share tasks: nodes of different clusters are never similar enough.
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(F.col("cluster"))
     pivot = F.pmod(F.xxhash64("doc", "cluster"), F.col("size")) < PIVOTS
 
@@ -247,28 +289,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 keys, _ = prefix(shingles, *counted.value)
                 tokens = keys[key_marks.is_marked(marks.value, keys)]
                 # A similar set may be smaller, and so ask for fewer.
-                if len(tokens) < fewest_matches(least_overlap(len(shingles))):
+                least = fewest_matches(least_overlap(len(shingles)))
+                if len(tokens) < least:
                     tokens = tokens[:0]
-                out.append((len(shingles), set_id(shingles), tokens.astype(np.int64)))
-            n, own, tokens = zip(*out, strict=True)
+                rest = len(shingles) - len(keys)
+                out.append((len(shingles), set_id(shingles), rest, least, tokens.astype(np.int64)))
+            n, own, rest, least, tokens = zip(*out, strict=True)
             texts = [t if len(shared) else None for t, shared in zip(rows.column("text").to_pylist(), tokens, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc"),
                     pa.array(n, pa.int64()),
                     pa.array(own, pa.int64()),
+                    pa.array(rest, pa.int64()),
+                    pa.array(least, pa.int64()),
                     pa.array(tokens, pa.list_(pa.int64())),
                     pa.array(texts, pa.string()),
                 ],
-                ["doc", "n", "own", "tokens", "text"],
+                ["doc", "n", "own", "rest", "least", "tokens", "text"],
             )
 
     described = stored(
-        documents.mapInArrow(describe, "doc long, n long, own long, tokens array<long>, text string")
+        documents.mapInArrow(describe, "doc long, n long, own long, rest long, least long, tokens array<long>, text string")
     )
     classes = stored(described.where("n > 0").groupBy("own").agg(F.min("doc").alias("class_id")))
     candidates = described.where("size(tokens) > 0")
-    heads = candidates.select("doc", "tokens").join(classes, F.col("doc") == F.col("class_id"), "left_semi")
+    heads = candidates.select("doc", "n", "rest", "least", "tokens").join(classes, F.col("doc") == F.col("class_id"), "left_semi")
     components = connected_components(_links(heads, candidates.select("doc", "text"), counted))
     named = stored(
         classes.join(components, F.col("class_id") == F.col("node"), "left").select(

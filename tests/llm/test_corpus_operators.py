@@ -80,8 +80,9 @@ def test_exact_duplicates(documents, texts, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize("block", [4, 2048])
-def test_near_duplicates(documents, texts, nothing, monkeypatch, block):
+@pytest.mark.parametrize(("block", "few"), [(4, 1), (4, 2), (2048, 32)])
+def test_near_duplicates(documents, texts, nothing, monkeypatch, block, few):
+    monkeypatch.setattr(jaccard_join, "FEW", few)
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
     sets = {}
