@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.catalog import normalize_language, utc_date, utc_month
 from tablewright.functions.parsing import finite, finite_value, is_missing, lenient_int, parse_number
+from tablewright.operators.components import connected_components
 
 # Catalog columns the rating report does not use.
 BOOK_DROP_COLUMNS = (
@@ -426,18 +427,61 @@ def five_star_share(ratings: DataFrame) -> DataFrame:
     ).select("n", "hits", F.try_divide(F.col("hits").cast("double"), F.col("n")).alias("share"))
 
 
-def approx_raters_per_book(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per book_id: exact rows and a HyperLogLog++ estimate of distinct raters.
+def approx_raters_per_book(ratings: DataFrame, bits: int = 14) -> DataFrame:
+    """Per book_id: exact rows and a HyperLogLog estimate of distinct raters.
 
-    Sketches merge on the map side, so the popular book costs one sketch per task.
+    Sketches merge on the map side, so the popular book costs one sketch per task. A sketch
+    takes ``2 ** bits`` bytes at most, and little more than its raters while they are few.
     """
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(bits)))
     return (
         ratings.where(F.col("book_id").isNotNull())
         .groupBy("book_id")
-        .agg(F.count("*").alias("n_ratings"), F.approx_count_distinct("user_id", rsd).alias("approx_raters"))
+        .agg(F.count("*").alias("n_ratings"), raters.alias("approx_raters"))
     )
 
 
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """How many of each month's new raters rate again, by months since their first rating.
+
+    A user belongs to the UTC month of their earliest ``rated_at``. ``n_users`` of the
+    ``cohort_size`` users have a row ``months_since`` months later; months without any give
+    no row. One shuffle by user, after repeats within a month are gone from each task.
+    """
+    active = ratings.select("user_id", utc_month("rated_at").alias("month"))
+    users = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = (
+        users.select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", since)
+        .agg(F.count("*").alias("n_users"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_users") / F.col("cohort_size"))
+
+
+def edition_groups(books: DataFrame) -> DataFrame:
+    """Each book id with its group of editions of one work, and the group's size.
+
+    Ids belong together that a row names as ``book_id`` and ``best_book_id``, or whose rows
+    share a ``work_id``, over any number of such links; NULL and '' link nothing. A group is
+    named by its smallest ``book_id``. Every id of a work is linked with the smallest one
+    only, so a work with many editions makes no pairs.
+    """
+    works = books.where("work_id != ''").select("work_id", "book_id").distinct()
+    first = works.groupBy("work_id").agg(F.min("book_id").alias("b"))
+    links = books.where("best_book_id != ''").select(F.col("book_id").alias("a"), F.col("best_book_id").alias("b"))
+    links = links.union(works.join(first, "work_id").select("book_id", "b"))
+    ids = books.select("book_id").distinct()
+    placed = ids.join(connected_components(links), F.col("book_id") == F.col("node"), "left").select(
+        "book_id", F.coalesce("component", "book_id").alias("component")
+    )
+    groups = placed.groupBy("component").agg(
+        F.min("book_id").alias("edition_group"), F.count("*").alias("n_editions")
+    )
+    return placed.join(groups, "component").select("book_id", "edition_group", "n_editions")
+
+
 def language_values(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """(language_code, value) for every rating of a cleaned book, once per language.
 

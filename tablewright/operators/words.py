@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.formatting import count_line, plain_pair_line, quoted_pair_line
 from tablewright.functions.text import (
+    ASCII_WHITESPACE,
     is_stop_word,
     split_drop_trailing,
     split_keep_trailing,
@@ -98,6 +99,23 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """For every lower-cased word and file: the lines that hold it, and how often it occurs.
+
+    Words are separated by ASCII white space; punctuation stays. Repeats within a line are
+    counted before the lines of a word are gathered.
+    """
+    per_line = (
+        lines.select("file_name", "line_no", F.explode(F.split(F.lower("value"), ASCII_WHITESPACE)).alias("word"))
+        .where("word != ''")
+        .groupBy("word", "file_name", "line_no")
+        .agg(F.count("*").alias("n"))
+    )
+    return per_line.groupBy("word", "file_name").agg(
+        F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("line_nos"), F.sum("n").alias("n_occurrences")
+    )
+
+
 def approx_top_words(lines: DataFrame, k: int = 20, col: str = "value") -> DataFrame:
     """The ``k`` most frequent non-empty space-separated words with their counts.
 
@@ -119,6 +137,7 @@ __all__ = [
     "top_content_words",
     "top_k_per_group",
     "trimmed_word_count",
+    "word_index",
     "word_count_lines",
     "word_count_per_file",
 ]

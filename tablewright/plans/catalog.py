@@ -15,8 +15,10 @@ from tablewright.functions.catalog import normalize_language, utc_month
 from tablewright.functions.parsing import lenient_int
 from tablewright.operators import catalog as cat
 from tablewright.operators import sampling
+from tablewright.operators.sql import RATED_CATALOG, sql_over_tables
+from tablewright.plans.exports import read_export
 from tablewright.sources.commits import publish, read_published
-from tablewright.sources.files import EXPORT_DIALECT, read_csv, read_parquet, read_table
+from tablewright.sources.files import read_parquet, read_table
 from tablewright.sources.store import StoreSettings
 from tablewright.sources.workspace import output_path
 
@@ -37,25 +39,28 @@ def run_rating_report(
     ratings_path: str,
     dst: str,
     input_format: str = "csv",
-    store: StoreSettings | None = None,
+    src_store: StoreSettings | None = None,
+    dst_store: StoreSettings | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read the catalog and ratings exports, build the report and save it as Parquet.
 
-    CSV inputs are read with a header and every column as text. The report is
+    CSV inputs are read with a header and every column as text; ``options`` go to the
+    reader. Source and destination may be different stores. The report is
     published as the newest version of the destination (Parquet with a _SUCCESS
     marker); readers of the destination see only that version, a rerun publishes an
     equal one, and a stopped run publishes nothing. Returns the saved report, read
     back and in report order.
     """
     if input_format == "csv":
-        books = read_csv(spark, books_path, store=store, **EXPORT_DIALECT)
-        ratings = read_csv(spark, ratings_path, store=store, **EXPORT_DIALECT)
+        books = read_export(spark, books_path, src_store, **options)
+        ratings = read_export(spark, ratings_path, src_store, **options)
     else:
-        books = read_parquet(spark, books_path, store=store)
-        ratings = read_parquet(spark, ratings_path, store=store)
+        books = read_parquet(spark, books_path, store=src_store)
+        ratings = read_parquet(spark, ratings_path, store=src_store)
     report = cat.book_ratings_report(books, cat.clean_ratings(ratings))
-    publish(report, dst, store=store)
-    return read_published(spark, dst, store=store).orderBy(F.desc_nulls_last("rating"))
+    publish(report, dst, store=dst_store)
+    return read_published(spark, dst, store=dst_store).orderBy(F.desc_nulls_last("rating"))
 
 
 def book_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +79,12 @@ def top_rated_books(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.top_rated_books(_books(spark, base_dir), _ratings(spark, base_dir))
 
 
+def named_table_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rated catalog from one SQL statement over the cleaned tables."""
+    books, ratings = cat.clean_books(_books(spark, base_dir)), cat.clean_ratings(_ratings(spark, base_dir))
+    return sql_over_tables(spark, RATED_CATALOG, books=books, ratings=ratings)
+
+
 # --- cleaning and profiling ---------------------------------------------------------
 
 def clean_books(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,6 +139,11 @@ def conflicting_book_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.conflicting_book_ids(_books(spark, base_dir))
 
 
+def book_edition_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book ids that are editions of one work."""
+    return cat.edition_groups(_books(spark, base_dir))
+
+
 def rejected_books(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows dropped by cleaning with their reason, saved as a quarantine table."""
     dst = output_path(spark, "quarantine", "rejected_books")
@@ -196,6 +212,11 @@ def approx_distinct_raters_per_book(spark: SparkSession, base_dir: str) -> DataF
     return cat.approx_raters_per_book(_ratings(spark, base_dir))
 
 
+def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new raters who rate again in later months."""
+    return cat.rater_retention(_ratings(spark, base_dir))
+
+
 def ratings_month_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw ratings saved as Parquet in one folder per UTC month (month=yyyy-MM), read back."""
     ratings = _ratings(spark, base_dir)
@@ -209,11 +230,11 @@ def write_month_folders(ratings: DataFrame, dst: str, store: StoreSettings | Non
     Each published version holds one ``month=yyyy-MM`` folder per month; a rerun
     publishes a new whole version, which readers then see instead of the old one.
 
-    No shuffle: each task sorts its own rows by month and writes one file per month it
-    holds; rows arrive roughly in time order, so a task spans few months.
+    Rows are first brought together by month, so that a month has few files; a month with
+    very many rows is split over several tasks.
     """
     month = F.date_format(utc_month("rated_at"), "yyyy-MM")
-    publish(ratings.withColumn("month", month), dst, partition_by=["month"], store=store)
+    publish(ratings.withColumn("month", month).hint("rebalance", "month"), dst, partition_by=["month"], store=store)
     schema = "book_id string, user_id string, rating string, rated_at timestamp, month string"
     return read_published(ratings.sparkSession, dst, schema=schema, store=store)
 

@@ -19,11 +19,11 @@ from tablewright.sources.files import (
 )
 from tablewright.sources.commits import publish, read_published
 from tablewright.sources.store import StoreSettings, resolve_path
-from tablewright.sources.workspace import checkpoint_shared
+from tablewright.sources.workspace import checkpoint_shared, output_path
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "text_lines", spread=True)
+    return read_table(spark, base_dir, "text_lines")
 
 
 def space_split_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,13 +62,38 @@ def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_word_count_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts with the saved tuple line of every pair."""
-    return words.quoted_word_count(_lines(spark, base_dir))
+    """Word counts, saved as a folder of tuple lines; every pair with its line."""
+    counts = words.quoted_word_count(_lines(spark, base_dir))
+    return save_word_counts(counts, output_path(spark, "file_word_count", fresh=True))
 
 
 def file_word_count_trimmed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts ignoring trailing spaces, with the saved '(word,count)' line."""
-    return words.trimmed_word_count(_lines(spark, base_dir))
+    """Word counts ignoring trailing spaces, saved as '(word,count)' lines; every pair with its line."""
+    counts = words.trimmed_word_count(_lines(spark, base_dir))
+    return save_word_counts(counts, output_path(spark, "file_word_count_trimmed", fresh=True))
+
+
+def text_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every word, the files and lines that contain it, from the saved index."""
+    dst = output_path(spark, "text_search_index", fresh=True)
+    save_word_index(_lines(spark, base_dir), dst)
+    return read_published(spark, dst)
+
+
+def save_word_index(lines: DataFrame, dst: str, store: StoreSettings | None = None) -> str:
+    """Publish the word index of text lines at ``dst``, in ranges of words.
+
+    A look-up (``where word = ...``) opens only the part of one file that may hold the word.
+    """
+    index = words.word_index(lines).repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    return publish(index, dst, store=store)
+
+
+def save_word_counts(counts: DataFrame, dst: str, store: StoreSettings | None = None) -> DataFrame:
+    """Save the ``line`` of every pair as a folder of text files; fails when ``dst`` exists."""
+    counts = checkpoint_shared(counts)
+    write_text_lines(counts.select("line"), dst, store=store)
+    return counts
 
 
 # --- end-to-end jobs between stores -------------------------------------------------
@@ -92,8 +117,7 @@ def run_word_count_to_store(
     src, dst = resolve_path(src, default_root), resolve_path(dst, default_root)
     lines = read_text_lines(spark, src, store=src_store, with_file=False)
     counts = words.trimmed_word_count(lines) if trimmed else words.quoted_word_count(lines)
-    counts = checkpoint_shared(counts)
-    write_text_lines(counts.select("line"), dst, store=dst_store)
+    counts = save_word_counts(counts, dst, dst_store)
     return counts.select("word", "count", "line", words.count_line("word", "count").alias("report"))
 
 
@@ -125,7 +149,10 @@ __all__ = [
     "file_word_count_to_store",
     "file_word_count_trimmed",
     "run_word_count_to_store",
+    "save_word_counts",
+    "save_word_index",
     "space_split_tokens",
+    "text_search_index",
     "trimmed_split_tokens",
     "word_count_lines",
     "word_count_per_file",

@@ -20,12 +20,12 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources.store import StoreSettings
 
-LOG_SCHEMA = "key long, attempt string"
+LOG_SCHEMA = "key long, attempt string, batch long"
 
 
 def _opts(store: StoreSettings | None) -> dict[str, str]:
@@ -43,27 +43,38 @@ def commit_write(
     label: str = "version",
     partition_by: list[str] | None = None,
     store: StoreSettings | None = None,
+    batch: int | None = None,
 ) -> str:
-    """Write ``df`` as a new attempt of ``key`` under ``root`` and log it; returns its path."""
+    """Write ``df`` as a new attempt of ``key`` under ``root`` and log it; returns its path.
+
+    The log entry also names the ``batch`` of input rows that the attempt added, if any.
+    """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = attempt_path(root, label, key, attempt)
     writer = df.write.mode("errorifexists").options(**_opts(store))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    entry = df.sparkSession.createDataFrame([(int(key), attempt)], LOG_SCHEMA).coalesce(1)
+    entry = df.sparkSession.createDataFrame([(int(key), attempt, batch)], LOG_SCHEMA).coalesce(1)
     entry.write.mode("errorifexists").options(**_opts(store)).json(f"{root.rstrip('/')}/_commits/{key}-{attempt}")
     return path
 
 
-def committed(spark: SparkSession, root: str, store: StoreSettings | None = None) -> dict[int, str]:
-    """Committed keys with their latest attempt (one small row per commit is read)."""
+def commit_log(spark: SparkSession, root: str, store: StoreSettings | None = None) -> list[Row]:
+    """The latest attempt of every committed key: one small row per key, none before the first commit."""
     try:
         log = spark.read.schema(LOG_SCHEMA).options(**_opts(store)).json(f"{root.rstrip('/')}/_commits/*")
-        rows = log.groupBy("key").agg(F.max("attempt").alias("attempt")).collect()
-    except AnalysisException:
-        return {}
-    return {r["key"]: r["attempt"] for r in rows if r["key"] is not None}
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    latest = F.max(F.struct("attempt", "batch")).alias("latest")
+    return log.where("key is not null").groupBy("key").agg(latest).select("key", "latest.*").collect()
+
+
+def committed(spark: SparkSession, root: str, store: StoreSettings | None = None) -> dict[int, str]:
+    """Committed keys with their latest attempt."""
+    return {entry["key"]: entry["attempt"] for entry in commit_log(spark, root, store)}
 
 
 def read_committed(

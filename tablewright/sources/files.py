@@ -29,28 +29,9 @@ def _store_options(store: StoreSettings | None) -> dict[str, str]:
     return store.options() if store is not None else {}
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet table ``<base_dir>/<name>.parquet``.
-
-    Parquet splits at row-group boundaries, so a file written as one row group is read
-    by a single task however large it is. With ``spread`` such a narrow scan (fewer
-    input partitions than the cluster's default parallelism) is spread round-robin over
-    that many partitions before any per-row work; jobs whose per-row work is heavy
-    (tokenising long texts) ask for it. A table stored as many files or row groups
-    already scans in parallel and is returned as read, with no extra shuffle.
-    """
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        return spread_narrow_scan(df)
-    return df
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``<base_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_csv(
@@ -121,17 +102,20 @@ def read_text_lines(
     if not with_file:
         return df
     base = _path_part(folder)
-    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    start = F.instr(full, base + "/")
-    rel = full.substr(start + F.lit(len(base) + 1), F.lit(1 << 30))
-    return df.select(F.when(start > 0, rel).otherwise(full).alias("file_name"), "value")
+    path = F.regexp_replace(F.col("_metadata.file_path"), URI_START, "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    inside = path.substr(F.lit(len(base) + 1), F.length(path))
+    return df.select(F.when(path.startswith(base), inside).otherwise(path).alias("file_name"), "value")
+
+
+# Scheme and authority of a URI.
+URI_START = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
 def _path_part(folder: str) -> str:
-    """The path of a folder URI without scheme and authority, made absolute."""
-    m = re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?(.*)$", folder)
-    path = m.group(2) if m else os.path.abspath(folder)
-    return "/" + path.strip("/")
+    """The path of a folder URI without scheme and authority, absolute and with a slash at its end."""
+    path = re.sub(URI_START, "", folder) if re.match(URI_START, folder) else os.path.abspath(folder)
+    return f"/{path.strip('/')}/".replace("//", "/")
 
 
 def write_text_lines(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.text import split_keep_trailing
-from tablewright.streaming.tables import BatchLog, read_latest_rows
+from tablewright.streaming.tables import RunningTable, read_latest_rows
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
 
@@ -40,7 +40,7 @@ def start_file_word_count(
     batch replayed after a restart is not stored twice.
     """
 
-    log = BatchLog(table_root)
+    log = RunningTable(table_root, WORD_COUNT_SCHEMA, ["word"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)

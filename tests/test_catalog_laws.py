@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tablewright.functions import finite_value, normalize_language
 from tablewright.operators import catalog as cat
 from tablewright.operators import sampling
-from tablewright.operators.sql import sql_over_views
+from tablewright.operators.sql import sql_over_tables
 from tablewright.plans import catalog as plans
-from tablewright.sources import read_table
+from tablewright.plans import exports
+from tablewright.sources import read_table, write_csv
 from tests.conftest import normalize, rows_multiset
 
 
@@ -202,15 +203,39 @@ def test_month_folders(spark, sf001):
     assert one.where(utc_month != month).count() == 0
 
 
-def test_sql_over_views_matches_dataframe_plan(spark, sf001):
+def test_sql_over_tables_matches_dataframe_plan(spark, sf001):
     books, ratings = read_table(spark, sf001, "books"), read_table(spark, sf001, "ratings")
     clean = cat.clean_books(books)
     parsed = cat.clean_ratings(ratings).withColumn("v", finite_value("rating"))
     query = """
-        WITH r AS (SELECT book_id, count(v) AS n_valid FROM ratings GROUP BY book_id)
+        WITH r AS (SELECT book_id, count(v) AS n_valid FROM {ratings} GROUP BY book_id)
         SELECT b.book_id, b.original_title, r.n_valid
-        FROM (SELECT DISTINCT * FROM books) b, r WHERE b.book_id = r.book_id
+        FROM (SELECT DISTINCT * FROM {books}) b, r WHERE b.book_id = r.book_id
     """
-    got = sql_over_views(spark, query, books=clean, ratings=parsed)
+    got = sql_over_tables(spark, query, books=clean, ratings=parsed)
     want = cat.rated_catalog(books, ratings).select("book_id", "original_title", "n_valid")
     assert rows_multiset(got.collect()) == rows_multiset(want.collect())
+
+
+def test_rated_catalog_statement_equals_report(spark, sf001, odd):
+    for folder in (sf001, odd):
+        report = cat.book_ratings_report(read_table(spark, folder, "books"), read_table(spark, folder, "ratings"))
+        assert rows_multiset(plans.named_table_sql(spark, folder).collect()) == rows_multiset(report.collect())
+
+
+def test_statement_leaves_session_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("books")
+    given = spark.createDataFrame([("a",)], "title string")
+    assert sql_over_tables(spark, "SELECT title FROM {books}", books=given).first()["title"] == "a"
+    assert spark.table("books").count() == 3
+    spark.catalog.dropTempView("books")
+
+
+def test_jobs_over_csv_exports(spark, tmp_path):
+    # Made-up songs, with quotes and a line break inside a field.
+    songs = spark.createDataFrame([("1", 'say "la", la\nla'), ("2", None)], "song_id string, lyrics string")
+    write_csv(songs, str(tmp_path / "songs"))
+    counts = {r["word"]: r["count"] for r in exports.count_exported_words(spark, str(tmp_path / "songs")).collect()}
+    assert counts == {"say": 1, '"la",': 1, "la\nla": 1}
+    top = exports.top_exported_words(spark, str(tmp_path / "songs")).collect()
+    assert [tuple(r) for r in top] == [("la", 2), ('"la",', 1), ("say", 1)]

@@ -168,3 +168,31 @@ def plan_text(df) -> str:
 def test_plus_in_file_names(spark, tmp_path):
     (tmp_path / "c++ notes.txt").write_text("a line\n")
     assert [tuple(r) for r in read_text_lines(spark, str(tmp_path)).collect()] == [("c++ notes.txt", "a line")]
+
+
+def test_file_names_under_a_repeated_folder_name(spark, tmp_path):
+    folder = tmp_path / "logs" / "logs"
+    (folder / "logs").mkdir(parents=True)
+    (folder / "logs" / "a.txt").write_text("x\n")
+    for given in (str(folder), f"file://{folder}/"):
+        assert [r["file_name"] for r in read_text_lines(spark, given).collect()] == ["logs/a.txt"]
+
+
+def test_saved_word_counts_refuse_an_existing_folder(spark, tmp_path):
+    counts = words.trimmed_word_count(spark.createDataFrame([("a b a ",)], "value string"))
+    text_files.save_word_counts(counts, str(tmp_path / "out"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == ["(a,2)", "(b,1)"]
+    with pytest.raises(AnalysisException):
+        text_files.save_word_counts(counts, str(tmp_path / "out"))
+
+
+def test_word_index_prunes_by_word(spark, tmp_path):
+    lines = spark.createDataFrame([("f", 1, "a  B\ta"), ("f", 2, "b,"), ("g", 1, "b")], "file_name string, line_no int, value string")
+    index = words.word_index(lines)
+    assert rows_multiset(index.collect()) == rows_multiset(
+        [("a", "f", [1], 2), ("b", "f", [1], 1), ("b,", "f", [2], 1), ("b", "g", [1], 1)]
+    )
+    text_files.save_word_index(lines, str(tmp_path / "index"))
+    found = read_published(spark, str(tmp_path / "index")).where("word = 'b'")
+    assert {(r["file_name"], *r["line_nos"]) for r in found.collect()} == {("f", 1), ("g", 1)}
+    assert "PushedFilters: [IsNotNull(word), EqualTo(word,b)]" in plan_text(found)

@@ -13,6 +13,7 @@ from tablewright.operators import catalog as cat
 from tablewright.operators import words
 from tablewright.streaming import files as sfiles
 from tablewright.streaming import ratings as sr
+from tablewright.streaming.tables import RunningTable, read_latest_rows
 from tests.conftest import rows_multiset
 
 T0 = datetime(2022, 3, 1, 12, 0, 0)
@@ -112,6 +113,27 @@ def test_merge_is_idempotent(spark):
     assert rows_multiset(got.collect()) == rows_multiset(want.collect())
 
 
+def test_batches_merge_in_any_order(spark):
+    rows = rating_rows()
+    table = tempfile.mkdtemp(prefix="tw-merge-") + "/t"
+    for batch in (2, 0, 1):
+        assert sr.merge_rating_batch(spark, spark.createDataFrame(rows[batch::3], sr.RATING_SCHEMA), table, batch)
+    assert not sr.merge_rating_batch(spark, spark.createDataFrame(rows[2::3], sr.RATING_SCHEMA), table, 2)
+    total = sr.read_book_rating_table(spark, table).agg(F.sum("n_ratings")).first()[0]
+    assert total == sum(book is not None for book, *_ in rows)
+
+
+def test_running_table_reads_only_recent_batches(spark):
+    root = tempfile.mkdtemp(prefix="tw-running-") + "/t"
+    table = RunningTable(root, "k string, n long", ["k"], fold_every=3)
+    for batch in range(8):
+        table.write(spark.createDataFrame([("all", batch), (f"only {batch}", batch)], "k string, n long"), batch)
+    latest = read_latest_rows(spark, root, "k string, n long", ["k"])
+    assert rows_multiset(latest.collect()) == rows_multiset([("all", 7), *[(f"only {b}", b) for b in range(8)]])
+    opened = {path.split("batch_id=")[1].split("/")[0] for path in latest.inputFiles()}
+    assert opened == {"5", "6", "7"}
+
+
 def test_file_word_count_stream_resumes(spark):
     base = tempfile.mkdtemp(prefix="tw-words-")
     landing = f"{base}/landing"
