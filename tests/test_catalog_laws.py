@@ -81,8 +81,6 @@ def test_report_written_with_success_marker_and_replaced(spark, sf001, tmp_path)
 
 
 def test_report_from_csv_exports(spark, tmp_path):
-    from tablewright.sources import write_csv
-
     # Made-up catalog and ratings rows for the test, with the awkward cases.
     books = spark.createDataFrame(
         [("1", "7", "T1", "1997.0", "A, B", "eng", None), ("2", "7", "T1", "1997.0", "A, B", "eng", None),
