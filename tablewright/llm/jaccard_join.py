@@ -143,6 +143,7 @@ def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int
         in_prefix[own] = 0
         # What two sets share is in both prefixes, or behind the one that ends first.
         near = (shared + np.maximum(rest[i], rest[i + 1 :])) * (least + whole) >= least * (sizes[i] + sizes[i + 1 :])
+        near &= whole * np.minimum(sizes[i], sizes[i + 1 :]) >= least * np.maximum(sizes[i], sizes[i + 1 :])
         near &= group[i + 1 :] != group[i]
         near &= is_open[i + 1 :] | is_open[i]
         near = np.flatnonzero(near) + i + 1
@@ -181,6 +182,7 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     first = linked.groupBy("token").agg(F.min("doc").alias("b"))
     stars = linked.join(first, "token").select(F.col("doc").alias("a"), "b")
 
+    similar, whole = SIMILARITY
     passages = shared.where(F.col("size") <= FEW).groupBy("size", "members").agg(
         F.min("token").alias("token"), F.count("*").alias("weight")
     )
@@ -194,10 +196,10 @@ def _clusters(nodes: DataFrame) -> DataFrame:
         .select("weight", "nodes", F.explode("nodes").alias("a"))
         .select("weight", "a", F.explode("nodes").alias("b"))
         .where("a.doc < b.doc")
+        .where(whole * F.least("a.n", "b.n") >= similar * F.greatest("a.n", "b.n"))
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("shared"))
     )
-    similar, whole = SIMILARITY
     most = F.col("shared") + F.least("a.many", "b.many") + F.greatest("a.rest", "b.rest")
     pairs = together.where(most * (similar + whole) >= similar * (F.col("a.n") + F.col("b.n")))
     return connected_components(stars.union(pairs.select("a.doc", "b.doc")))
