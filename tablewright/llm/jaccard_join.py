@@ -6,6 +6,10 @@ each, and at least ``k`` of them when both prefixes are ``k - 1`` longer. A docu
 prefix holds frequent shingles, and so would meet many candidates, gets a longer prefix and
 asks for as many more shared shingles before a pair is compared in full.
 
+A prefix is little more than a quarter of a set, so only half of all shingles, those with an
+even hash, are counted and come first in the order. A document with enough shingles that no
+other has is done with after that count.
+
 Documents with equal sets are one node of the join. Nodes that share enough of their prefixes
 form clusters, which are compared in blocks of bounded size, and a block returns only as many
 links as connect it. Nodes that one round has connected are not compared again in the next.
@@ -13,28 +17,30 @@ links as connect it. Nodes that one round has connected are not compared again i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import key_marks
 from tablewright.llm.frames import stored
+from tablewright.llm.key_marks import bucket_bits, by_bucket
 from tablewright.llm.text_arrays import SPACED_WORDS, mix, shingle_hashes, slices, word_hashes
 from tablewright.operators.components import connected_components
 
 WORDS = 5
 SIMILARITY = (75, 100)  # numerator and denominator of the least similarity
-# Estimated counts of shingles are kept by hash, in so many places.
-PLACE_BITS = 20
-CHUNK_BITS = 14
 # A document asks for at least so many shared prefix shingles, or this part of what similar
 # sets share if that is more; where candidates are many, it asks for two or four times that.
 MATCHES = 8
 MATCHES_PART = 32
+# A task counts its shingles when it has so many.
+HELD = 1 << 22
+# Shingles that make up more than this part of all, and come more often than this, are not
+# counted by document but end the order. There can be no more of them than the part says.
+HOT_PART = 1 << 20
+HOT_COUNT = 1 << 12
 # Nodes of a cluster that are compared in one task, and those of them that every task gets.
 BLOCK = 2048
 PIVOTS = 128
@@ -55,36 +61,48 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
-def shingle_counts(documents: DataFrame) -> np.ndarray:
-    """Estimated numbers of documents with a shingle, by the first bits of its hash."""
+def different_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
+    """The sets of many texts at a time by their ids, equal ones once."""
+    held, size = {}, 0
+    for rows in slices(batches):
+        for shingles in shingle_sets(rows):
+            own = set_id(shingles)
+            if len(shingles) and own not in held:
+                held[own] = shingles
+                size += len(shingles)
+        if size > HELD:
+            yield held
+            held, size = {}, 0
+    if held:
+        yield held
+
+
+def hot_shingles(documents: DataFrame) -> np.ndarray:
+    """The shingles that are too frequent to be counted by document, sorted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << PLACE_BITS, np.uint32)
-        for rows in slices(batches):
-            sets = list(shingle_sets(rows))
-            places = np.concatenate(sets) >> np.uint64(64 - PLACE_BITS)
-            total += np.bincount(places.astype(np.int64), minlength=len(total)).astype(np.uint32)
-        chunks = total.reshape(-1, 1 << CHUNK_BITS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(chunks))), pa.array([c.tobytes() for c in chunks], pa.binary())], ["chunk", "counts"]
-        )
+        for sets in different_sets(batches):
+            keys, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+            often = counts > 2
+            tokens = pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([tokens, pa.array(np.r_[counts.sum(), counts[often]])], ["token", "n"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for rows in batches:
-            for chunk, counts in zip(rows.column("chunk").to_pylist(), rows.column("counts").to_pylist(), strict=True):
-                held = sums.setdefault(chunk, np.zeros(1 << CHUNK_BITS, np.uint64))
-                held += np.frombuffer(counts, np.uint32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-            ["chunk", "counts"],
-        )
+    counts = stored(documents.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
+    total = counts.where("token is null").select("n").first()
+    least = max(HOT_COUNT, total["n"] // HOT_PART if total else 0)
+    hot = counts.where((F.col("n") > least) & F.col("token").isNotNull()).select("token").toArrow()
+    return np.sort(hot.column("token").to_numpy().view(np.uint64))
 
-    schema = "chunk long, counts binary"
-    total = np.zeros((1 << PLACE_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.uint64)
-    for row in documents.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
-        total[row["chunk"]] = np.frombuffer(row["counts"], np.uint64)
-    return total.ravel()
+
+def is_hot(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    if not len(hot):
+        return np.zeros(len(shingles), bool)
+    return hot[np.minimum(np.searchsorted(hot, shingles), len(hot) - 1)] == shingles
+
+
+def is_early(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    """Which shingles are counted by document and come first in the order."""
+    return (shingles & np.uint64(1) == 0) & ~is_hot(shingles, hot)
 
 
 def least_overlap(size: int) -> int:
@@ -98,39 +116,97 @@ def fewest_matches(size: int) -> int:
     return min(least, max(MATCHES, least // MATCHES_PART))
 
 
-def prefix(shingles: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
-    """The prefix of a set, and how many of its shingles another document has to share.
-
-    Every longer prefix costs the postings of its shingles; of the documents met there, at
-    most one in ``k`` shares ``k`` of them and is compared. The cheapest ``k`` is taken.
-    """
-    size = len(shingles)
-    if not size:
-        return shingles, 1
-    count = counts[(shingles >> np.uint64(64 - PLACE_BITS)).astype(np.int64)]
-    order = np.lexsort((shingles, count))
+def prefix_lengths(size: int) -> list[tuple[int, int]]:
+    """The prefixes that a set may have: how many matches it asks for, and the length."""
     least = least_overlap(size)
-    met = np.cumsum(np.maximum(count[order] - usual, 0.0) + 1)
-    best = min({min(k * fewest_matches(size), least) for k in (1, 2, 4)}, key=lambda k: met[size - least + k - 1] * (1 + size / k))
-    return shingles[order[: size - least + best]], best
+    return [(k, size - least + k) for k in sorted({min(m * fewest_matches(size), least) for m in (1, 2, 4)})]
+
+
+def shared_shingles(documents: DataFrame, hot: np.ndarray) -> DataFrame:
+    """``own, count, token``: early shingles that several sets have, and in how many they are."""
+    bits = bucket_bits(documents.sparkSession)
+    hot_keys = documents.sparkSession.sparkContext.broadcast(hot)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in different_sets(batches):
+            early = [x[is_early(x, hot_keys.value)] for x in sets.values()]
+            keys = np.concatenate(early)
+            order = np.argsort(keys)
+            keys = keys[order]
+            owns = np.repeat(np.array(list(sets), np.int64), [len(x) for x in early])[order]
+            short = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
+            rows = [(bucket, short[at].tobytes(), owns[at].tobytes()) for bucket, at in by_bucket(keys, bits)]
+            if rows:
+                buckets, packed, sources = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(buckets, pa.int64()), pa.array(packed, pa.binary()), pa.array(sources, pa.binary())],
+                    ["bucket", "keys", "owns"],
+                )
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(x, "<u4") for x in rows.column("keys").to_pylist()])
+        owns = np.concatenate([np.frombuffer(x, np.int64) for x in rows.column("owns").to_pylist()])
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.r_[False, same] | np.r_[same, False]]
+        keys, owns = keys[order], owns[order]
+        order = np.lexsort((owns, keys))
+        keys, owns = keys[order], owns[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (owns[1:] != owns[:-1])
+        keys, owns = keys[new], owns[new]
+        _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        counts = counts[place]
+        bucket = np.uint64(rows.column("bucket")[0].as_py() << (64 - bits))
+        tokens = (bucket | (keys.astype(np.uint64) << np.uint64(32 - bits))).view(np.int64)
+        several = counts > 1
+        return pa.table({"own": owns[several], "count": counts[several], "token": tokens[several]})
+
+    packed = documents.mapInArrow(pack, "bucket long, keys binary, owns binary")
+    return packed.groupBy("bucket").applyInArrow(count, "own long, count long, token long")
+
+
+def prefix(size: int, early: int, counts: np.ndarray, tokens: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles of a set's prefix that others may have, and the prefix's length.
+
+    ``early`` of its shingles come first: those that no other set has, then ``tokens`` by their
+    ``counts``; ``late`` ones follow. Every longer prefix costs the postings of its shingles; of
+    the documents met there, at most one in ``k`` shares ``k`` of them and is compared. The
+    cheapest ``k`` is taken.
+    """
+    order = np.lexsort((tokens, counts))
+    alone = early - len(tokens)
+    met = np.r_[0, np.cumsum(counts[order])]
 
+    def cost(choice: tuple[int, int]) -> float:
+        matches, length = choice
+        beyond = max(length - early, 0) * int(counts.max(initial=1))
+        return (1 + met[min(max(length - alone, 0), len(tokens))] + beyond) * (1 + size / matches)
 
-def compare(nodes: pa.Table, counts: np.ndarray, usual: float) -> list[tuple[int, int]]:
+    _, length = min(prefix_lengths(size), key=cost)
+    return np.r_[tokens[order][: max(length - alone, 0)], late[: max(length - early, 0)]], length
+
+
+def compare(nodes: pa.Table) -> list[tuple[int, int]]:
     """Links between nodes that are similar enough, as few as connect them.
 
     Two nodes of which neither is ``open`` are known to be connected.
     """
-    doc, is_open = (nodes.column(k).to_numpy() for k in ("doc", "open"))
-    sets = [x for rows in slices(nodes.to_batches()) for x in shingle_sets(rows)]
-    firsts = [prefix(x, counts, usual)[0] for x in sets]
-
-    def flat(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.array([len(p) for p in parts])
-        return np.unique(np.concatenate(parts), return_inverse=True)[1], np.r_[0, np.cumsum(sizes)], sizes
-
-    prefixes, at, in_front = flat(firsts)
+    sets = [x for rows in slices(nodes.select(["text"]).to_batches()) for x in shingle_sets(rows)]
+    # Rows that share an id bring each other's texts along.
+    fit = [i for i, (x, own) in enumerate(zip(sets, nodes.column("own").to_pylist(), strict=True)) if set_id(x) == own]
+    sets = [sets[i] for i in fit]
+    nodes = nodes.select(["doc", "open", "rest", "tokens"]).take(fit)
+    doc, is_open, rest = (nodes.column(k).to_numpy() for k in ("doc", "open", "rest"))
+    firsts = [np.array(x, np.int64) for x in nodes.column("tokens").to_pylist()]
+
+    def flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array([len(p) for p in parts], np.int64)
+        whole = np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        return np.unique(whole, return_inverse=True)[1], np.r_[0, np.cumsum(sizes)], sizes
+
+    prefixes, at, _ = flat(firsts)
     shingles, inside, sizes = flat(sets)
-    rest = sizes - in_front
     least, whole = SIMILARITY
     in_prefix = np.zeros(int(prefixes.max(initial=0)) + 1, np.int32)
     in_set = np.zeros(int(shingles.max(initial=0)) + 1, np.int32)
@@ -205,15 +281,15 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     return connected_components(stars.union(pairs.select("a.doc", "b.doc")))
 
 
-def _links(nodes: DataFrame, texts: DataFrame, counted: Broadcast) -> DataFrame:
+def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: links that connect all nodes similar enough, through one another or directly.
 
-    ``nodes`` are as for the clusters; ``texts`` are read for those that meet.
-    They take less room than sets of hashes, which are made anew where nodes are compared.
+    ``nodes`` are as for the clusters, and ``texts`` has what is compared of them. Texts take
+    less room than sets of hashes, which are made anew where nodes are compared.
     """
 
     def link(rows: pa.Table) -> pa.Table:
-        a, b = np.array(compare(rows, *counted.value), np.int64).reshape(-1, 2).T
+        a, b = np.array(compare(rows), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     clusters = _clusters(nodes)
@@ -266,62 +342,69 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ``doc_id`` that links lead to, and ``class_id`` that of the texts with the same set. A row
     without an id counts as the smallest id of all; rows that share an id are one document.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), "text")
-    counts = shingle_counts(documents.select("text"))
-    counted = spark.sparkContext.broadcast((counts, 2 * float(np.median(counts)) + 1))
-    bits = key_marks.bucket_bits(spark)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for rows in slices(batches):
-                for shingles in shingle_sets(rows):
-                    keys, _ = prefix(shingles, *counted.value)
-                    yield keys, np.full(len(keys), set_id(shingles)).astype(np.uint64)
-
-        return key_marks.pack_keys(parts(), bits)
-
-    packed = documents.mapInArrow(prefixes, key_marks.PACKED)
-    marks = spark.sparkContext.broadcast(key_marks.repeated_keys(packed, bits, tagged=True))
+    hot = hot_shingles(documents.select("text"))
+    hot_keys = documents.sparkSession.sparkContext.broadcast(hot)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             out = []
             for shingles in shingle_sets(rows):
-                keys, _ = prefix(shingles, *counted.value)
-                tokens = keys[key_marks.is_marked(marks.value, keys)]
-                # A similar set may be smaller, and so ask for fewer.
-                least = fewest_matches(least_overlap(len(shingles)))
-                if len(tokens) < least:
-                    tokens = tokens[:0]
-                rest = len(shingles) - len(keys)
-                out.append((len(shingles), set_id(shingles), rest, least, tokens.astype(np.int64)))
-            n, own, rest, least, tokens = zip(*out, strict=True)
-            texts = [t if len(shared) else None for t, shared in zip(rows.column("text").to_pylist(), tokens, strict=True)]
+                is_first = is_early(shingles, hot_keys.value)
+                early, longest = int(is_first.sum()), prefix_lengths(len(shingles))[-1][1]
+                late = shingles[:0]
+                if early < longest:
+                    others = shingles[~is_first]
+                    late = others[np.argsort(is_hot(others, hot_keys.value), kind="stable")][: longest - early]
+                out.append((len(shingles), set_id(shingles), early, longest, late.view(np.int64)))
+            n, own, early, longest, late = zip(*out, strict=True)
+            numbers = [pa.array(x, pa.int64()) for x in (n, own, early, longest)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc"),
-                    pa.array(n, pa.int64()),
-                    pa.array(own, pa.int64()),
-                    pa.array(rest, pa.int64()),
-                    pa.array(least, pa.int64()),
-                    pa.array(tokens, pa.list_(pa.int64())),
-                    pa.array(texts, pa.string()),
-                ],
-                ["doc", "n", "own", "rest", "least", "tokens", "text"],
+                [rows.column("doc"), *numbers, pa.array(late, pa.list_(pa.int64()))],
+                ["doc", "n", "own", "early", "longest", "late"],
             )
 
-    described = stored(
-        documents.mapInArrow(describe, "doc long, n long, own long, rest long, least long, tokens array<long>, text string")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            out = []
+            for row in rows.to_pylist():
+                found = np.array([(x["count"], x["token"]) for x in row["found"] or []], np.int64).reshape(-1, 2)
+                late = np.array(row["late"], np.int64)
+                tokens, length = prefix(row["n"], row["early"], found[:, 0], found[:, 1], late)
+                # A similar set may be smaller, and so ask for fewer.
+                least = fewest_matches(least_overlap(row["n"]))
+                if len(tokens) >= least:
+                    out.append((row["class_id"], row["own"], row["n"], row["n"] - length, least, tokens))
+            if out:
+                *numbers, tokens = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(x, pa.int64()) for x in numbers), pa.array(tokens, pa.list_(pa.int64()))],
+                    ["doc", "own", "n", "rest", "least", "tokens"],
+                )
+
+    described = stored(documents.mapInArrow(describe, "doc long, n long, own long, early long, longest long, late array<long>"))
+    about = [F.any_value(c).alias(c) for c in ("n", "early", "longest", "late")]
+    classes = described.where("n > 0").groupBy("own").agg(F.min("doc").alias("class_id"), *about)
+    found = shared_shingles(documents.select("text"), hot).groupBy("own").agg(
+        F.collect_list(F.struct("count", "token")).alias("found")
+    )
+    nodes = stored(
+        classes.join(found, "own", "left")
+        .where(F.col("early") - F.coalesce(F.size("found"), F.lit(0)) < F.col("longest"))
+        .mapInArrow(choose, "doc long, own long, n long, rest long, least long, tokens array<long>")
     )
-    classes = stored(described.where("n > 0").groupBy("own").agg(F.min("doc").alias("class_id")))
-    candidates = described.where("size(tokens) > 0")
-    heads = candidates.select("doc", "n", "rest", "least", "tokens").join(classes, F.col("doc") == F.col("class_id"), "left_semi")
-    components = connected_components(_links(heads, candidates.select("doc", "text"), counted))
+    shared = nodes.select("doc", "own", F.explode("tokens").alias("token"))
+    repeated = shared.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
+    met = shared.join(repeated, "token").groupBy("doc", "own").agg(F.collect_list("token").alias("tokens"))
+    nodes = stored(nodes.drop("tokens").join(met, ["doc", "own"]).where("size(tokens) >= least"))
+    texts = stored(nodes.select("doc", "own", "rest", "tokens").join(documents, "doc"))
+    components = connected_components(_links(nodes.drop("own"), texts))
     named = stored(
-        classes.join(components, F.col("class_id") == F.col("node"), "left").select(
-            "own", "class_id", F.coalesce("component", "class_id").alias("component_id")
-        )
+        described.where("n > 0")
+        .groupBy("own")
+        .agg(F.min("doc").alias("class_id"))
+        .join(components, F.col("class_id") == F.col("node"), "left")
+        .select("own", "class_id", F.coalesce("component", "class_id").alias("component_id"))
     )
     no_id = F.lit(-(1 << 63))
 
