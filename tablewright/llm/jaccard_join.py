@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +37,10 @@ SIMILARITY = (75, 100)  # numerator and denominator of the least similarity
 MATCHES = 8
 MATCHES_PART = 32
 # A task counts its shingles when it has so many.
-HELD = 1 << 22
+HELD = 1 << 20
 # Shingles that make up more than this part of all, and come more often than this, are not
 # counted by document but end the order. There can be no more of them than the part says.
-HOT_PART = 1 << 20
+HOT_PART = 1 << 18
 HOT_COUNT = 1 << 12
 # Nodes of a cluster that are compared in one task, and those of them that every task gets.
 BLOCK = 2048
@@ -367,10 +368,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
-            for row in rows.to_pylist():
-                found = np.array([(x["count"], x["token"]) for x in row["found"] or []], np.int64).reshape(-1, 2)
+            # As flat arrays: the lists hold far too many items for objects.
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(rows.column("found")), 0).to_numpy(zero_copy_only=False))
+            found = rows.column("found").flatten()
+            counts, shared = (pc.struct_field(found, name).to_numpy() for name in ("count", "token"))
+            few = rows.select(["class_id", "own", "n", "early", "late"]).to_pylist()
+            for row, first, last in zip(few, np.r_[0, ends[:-1]], ends, strict=True):
                 late = np.array(row["late"], np.int64)
-                tokens, length = prefix(row["n"], row["early"], found[:, 0], found[:, 1], late)
+                tokens, length = prefix(row["n"], row["early"], counts[first:last], shared[first:last], late)
                 # A similar set may be smaller, and so ask for fewer.
                 least = fewest_matches(least_overlap(row["n"]))
                 if len(tokens) >= least:
