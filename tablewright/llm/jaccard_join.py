@@ -369,11 +369,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         for rows in batches:
             out = []
             # As flat arrays: the lists hold far too many items for objects.
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(rows.column("found")), 0).to_numpy(zero_copy_only=False))
+            lengths = pc.fill_null(pc.list_value_length(rows.column("found")), 0).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(lengths)
             found = rows.column("found").flatten()
             counts, shared = (pc.struct_field(found, name).to_numpy() for name in ("count", "token"))
             few = rows.select(["class_id", "own", "n", "early", "late"]).to_pylist()
-            for row, first, last in zip(few, np.r_[0, ends[:-1]], ends, strict=True):
+            for row, first, last in zip(few, ends - lengths, ends, strict=True):
                 late = np.array(row["late"], np.int64)
                 tokens, length = prefix(row["n"], row["early"], counts[first:last], shared[first:last], late)
                 # A similar set may be smaller, and so ask for fewer.
