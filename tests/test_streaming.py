@@ -72,6 +72,19 @@ def test_daily_counts_keep_late_rows(spark):
     assert rows_multiset(got.collect()) == rows_multiset(want.collect())
 
 
+def test_daily_counts_keep_rows_that_come_years_late(spark):
+    rows = [("1", "u", str(1 + i % 5), T0 + timedelta(days=d)) for i, d in enumerate([0, 400, 1, 0, 369, 368, -900, 0])]
+    base = tempfile.mkdtemp(prefix="tw-daily-")
+    land(spark, rows, f"{base}/landing", 0, 4)
+    stream = sr.rating_stream(spark, f"{base}/landing/*")
+    sr.start_daily_rating_counts(stream, f"{base}/table", f"{base}/ckpt").awaitTermination()
+    got = sr.read_daily_rating_counts(spark, f"{base}/table")
+    want = cat.daily_rating_stats(spark.createDataFrame(rows, sr.RATING_SCHEMA))
+    assert rows_multiset(got.collect()) == rows_multiset(want.collect())
+    settled = {(r["day"] - T0.date()).days: r["settled"] for r in sr.read_settled_days(spark, f"{base}/table").collect()}
+    assert settled == {-900: True, 0: True, 1: True, 368: True, 369: False, 400: False}
+
+
 def test_dedup_emits_each_distinct_row_once(spark):
     rows = rating_rows()
     base = tempfile.mkdtemp(prefix="tw-dedup-")
