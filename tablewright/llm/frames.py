@@ -24,6 +24,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number for each row that no other has, stored so that it stays the same.
+
+    Rows can then be told apart where their ids are missing or repeated.
+    """
+    return stored(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

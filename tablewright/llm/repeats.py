@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import key_marks
-from tablewright.llm.frames import annotate, stored
+from tablewright.llm.frames import annotate, numbered, stored
 from tablewright.llm.text_arrays import flat_bytes, mix, prefix_sums, slices
 
 THRESHOLD = 100
@@ -31,8 +31,11 @@ ANCHORS = THRESHOLD - ANCHOR + 1  # in a window; a power of two
 # Small slices keep the arrays of a text's windows in the processor's cache.
 SLICE = 1 << 18
 HELD = 1 << 20
-RECORD = np.dtype([("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("loops", "<i4")])
-SPANS = "bucket long, doc long, first long, last long, marks binary"
+# A text's place in the order is ``doc``, and among texts that share it ``row``, which no two share.
+RECORD = np.dtype(
+    [("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("loops", "<i4")]
+)
+SPANS = "bucket long, row long, first long, last long, marks binary"
 
 
 class Runs:
@@ -70,9 +73,9 @@ class Runs:
         # Whether windows of the run may be equal to each other.
         after = np.minimum((self.first + self.windows + ANCHORS - 2) // ANCHORS + 1, len(loops) - 1)
         self.loops = loops[after] > loops[np.minimum(-(-self.first // ANCHORS), after)]
-        row = np.searchsorted(offsets, self.first, "right") - 1
-        self.doc = rows.column("key").to_numpy(zero_copy_only=False).astype(np.int64)[row]
-        self.start = self.first - offsets[row]
+        text = np.searchsorted(offsets, self.first, "right") - 1
+        self.doc, self.row = (rows.column(k).to_numpy(zero_copy_only=False).astype(np.int64)[text] for k in ("key", "row"))
+        self.start = self.first - offsets[text]
 
     @staticmethod
     def _loops(anchors: np.ndarray) -> np.ndarray:
@@ -94,7 +97,8 @@ class Runs:
     def records(self, chosen: np.ndarray) -> np.ndarray:
         """One record for each chosen run."""
         out = np.zeros(int(chosen.sum()), RECORD)
-        out["key"], out["doc"], out["start"] = self.key[chosen], self.doc[chosen], self.start[chosen]
+        for name in ("key", "doc", "row", "start"):
+            out[name] = getattr(self, name)[chosen]
         out["windows"], out["loops"] = self.windows[chosen], self.loops[chosen]
         size = self.windows[chosen] + THRESHOLD - 1
         out["content"] = mix(self.hashes(self.first[chosen], size) + size.astype(np.uint64))
@@ -113,16 +117,16 @@ class Runs:
 
 def _later(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Records in order of digits and place, and which have an earlier equal."""
-    records = records[np.lexsort((records["start"], records["doc"], records["content"], records["key"]))]
+    records = records[np.lexsort([records[k] for k in ("start", "row", "doc", "content", "key")])]
     new = np.ones(len(records), bool)
     new[1:] = (records["key"][1:] != records["key"][:-1]) | (records["content"][1:] != records["content"][:-1])
     head = records[np.maximum.accumulate(np.where(new, np.arange(len(records)), 0))]
-    return records, (records["doc"] != head["doc"]) | (records["start"] != head["start"])
+    return records, (records["row"] != head["row"]) | (records["start"] != head["start"])
 
 
 def _place(records: np.ndarray, bits: int) -> np.ndarray:
     """A key for one run at its place, in the same bucket as its first digit."""
-    own = mix(records["content"] + mix(records["doc"].astype(np.uint64) * np.uint64(3) + records["start"].astype(np.uint64)))
+    own = mix(records["content"] + mix(records["row"].astype(np.uint64) * np.uint64(3) + records["start"].astype(np.uint64)))
     top = np.uint64(64 - bits)
     return (records["key"] >> top << top) | (own >> np.uint64(bits))
 
@@ -170,18 +174,18 @@ def _settle(bits: int):
             slots = (_place(heads[apart], bits) << np.uint64(bits)) >> np.uint64(64 - key_marks.MARK_BITS + bits)
             marks = key_marks.set_bits(slots.astype(np.int64), bits)
         gone = records[later]
-        gone = gone[np.lexsort((gone["start"], gone["doc"]))]
+        gone = gone[np.lexsort((gone["start"], gone["row"]))]
         first, last = gone["start"], gone["start"] + gone["windows"] + THRESHOLD - 1
         new = np.ones(len(gone), bool)
-        new[1:] = (gone["doc"][1:] != gone["doc"][:-1]) | (first[1:] > last[:-1])
+        new[1:] = (gone["row"][1:] != gone["row"][:-1]) | (first[1:] > last[:-1])
         begin = np.flatnonzero(new)
         end = np.r_[begin[1:], len(gone)][: len(begin)] - 1
         extra = 1 if marks is not None else 0
-        spans = [gone["doc"][begin], first[begin], last[end]]
+        spans = [gone["row"][begin], first[begin], last[end]]
         return pa.table(
             {
                 "bucket": pa.array(np.full(len(begin) + extra, bucket)),
-                **{k: pa.array([*v.tolist(), *[None] * extra], pa.int64()) for k, v in zip(("doc", "first", "last"), spans, strict=True)},
+                **{k: pa.array([*v.tolist(), *[None] * extra], pa.int64()) for k, v in zip(("row", "first", "last"), spans, strict=True)},
                 "marks": pa.array([None] * len(begin) + [marks] * extra, pa.binary()),
             }
         )
@@ -190,9 +194,10 @@ def _settle(bits: int):
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans (``doc``, ``first``, ``last`` exclusive, in bytes) that windows starting earlier cover.
+    """Spans (``row``, ``first``, ``last`` exclusive, in bytes) that windows starting earlier cover.
 
-    ``documents`` has ``key``, a whole number that orders the texts, and ``text``.
+    ``documents`` has ``text``, ``key``, a whole number that orders the texts, and ``row``, one
+    that no two rows share and that orders texts with the same key.
     """
     spark = documents.sparkSession
     bits = key_marks.bucket_bits(spark)
@@ -226,7 +231,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         return _sent(parts(), bits)
 
     single = documents.mapInArrow(window_records, key_marks.PACKED).groupBy("bucket").applyInArrow(_settle(bits), SPANS)
-    return whole.union(single).where("doc is not null").select("doc", "first", "last")
+    return whole.union(single).where("row is not null").select("row", "first", "last")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -235,14 +240,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Removed is each byte of the UTF-8 text that lies in ``THRESHOLD`` bytes which also start
     earlier: in a text with a smaller ``doc_id``, or earlier in the same text. Spans (``first``,
     ``last`` exclusive) are the longest removed stretches. ``kept`` may part a character, so it is
-    binary. Null is empty. Rows that share an id are one text given twice: neither is the other's
-    repeat. Rows without an id come first.
+    binary. Null is empty. Rows without an id come first; rows that share an id are texts of their
+    own, in the order in which they are read.
     """
-    documents = documents.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"), "text"
+    documents = numbered(
+        documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"), "text"), "row"
     )
-    spans = repeated_spans(documents.select("key", "text"))
-    spans = spans.groupBy(F.col("doc").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("removed"))
+    spans = repeated_spans(documents.select("key", "row", "text"))
+    spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
 
     def cut(rows: pa.RecordBatch) -> tuple[pa.Array, ...]:
         data, offsets = flat_bytes(rows.column("text"))
@@ -270,6 +275,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         return pa.array(np.diff(offsets)), pa.array(lists, kind), pa.array(kept, pa.binary())
 
-    joined = documents.join(spans, "key", "left")
+    joined = documents.join(spans, "row", "left")
     cut_rows, name = annotate(joined, "n_bytes long, spans array<struct<first:long,last:long>>, kept binary", cut)
     return cut_rows.select("doc_id", f"{name}.*")

@@ -116,6 +116,15 @@ def test_repeated_passages(documents, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_of_rows_without_an_id_of_their_own(spark):
+    passage, other, more = (" ".join(prose(i, 40)) for i in (2, 3, 4))
+    # Made-up rows: different texts without an id, others that share one, and a copy of a row.
+    rows = [(None, passage), (None, other), (7, passage), (7, more), (7, more), (8, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    assert kept == sorted([(0, passage), (0, other), (7, ""), (7, more), (7, ""), (8, "")])
+
+
 @pytest.mark.parametrize("block_words", [10, 10_000])
 def test_benchmark_passages(spark, documents, texts, nothing, block_words):
     items = {1: " ".join(prose(2, 40)), 2: "One", 3: None, 4: "", 5: " ".join(prose(1, 120)[50:70]), 6: "no such words"}
