@@ -16,25 +16,35 @@ def normalized(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
 
 
-def duplicate_groups(documents: DataFrame, prefix_chars: int = 256, slots: int = 1 << 18) -> DataFrame:
-    """Groups of two or more equal texts: ``text_sha256``, ``keep_id``, ``group_size``.
+def _by_beginning(
+    documents: DataFrame, carried: Column, prefix_chars: int = 256, slots: int = 1 << 18
+) -> tuple[DataFrame, DataFrame]:
+    """Normalized texts with what is ``carried`` along, and the slots of those that may have an equal.
 
-    ``keep_id`` is the smallest ``doc_id`` of the group. Lengths and beginnings that occur
-    twice are marked in a table of at most ``slots`` numbers, which every task gets; it lets
-    a few single texts through, whose groups then have one row and are dropped. Null and
-    empty texts are equal to each other. Rows repeated with the same id count as rows.
+    Lengths and beginnings that occur twice are marked in a table of at most ``slots`` numbers,
+    which every task gets; it lets a few single texts through.
     """
-    texts = documents.select("doc_id", normalized().alias("text")).select(
-        "doc_id",
+    texts = documents.select(carried.alias("carried"), normalized().alias("text")).select(
+        "carried",
         "text",
         F.length("text").alias("chars"),
         F.xxhash64(F.substring("text", 1, prefix_chars)).alias("beginning"),
     )
     slot = F.pmod(F.xxhash64("chars", "beginning"), F.lit(slots)).cast("int").alias("slot")
     shared = texts.groupBy("chars", "beginning").count().where("count > 1").select(slot).distinct()
-    suspects = texts.withColumn("slot", slot).join(F.broadcast(shared), "slot", "left_semi")
+    return texts.withColumn("slot", slot), F.broadcast(shared)
+
+
+def duplicate_groups(documents: DataFrame) -> DataFrame:
+    """Groups of two or more equal texts: ``text_sha256``, ``keep_id``, ``group_size``.
+
+    ``keep_id`` is the smallest ``doc_id`` of the group. Null and empty texts are equal to each
+    other. Rows repeated with the same id count as rows.
+    """
+    texts, shared = _by_beginning(documents, F.col("doc_id"))
     return (
-        suspects.select("doc_id", "chars", "beginning", F.sha2("text", 256).alias("text_sha256"))
+        texts.join(shared, "slot", "left_semi")
+        .select(F.col("carried").alias("doc_id"), "chars", "beginning", F.sha2("text", 256).alias("text_sha256"))
         .groupBy("chars", "beginning", "text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
@@ -60,9 +70,16 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without the rows whose text a smaller ``doc_id`` has; same columns.
+    """One row of each group of equal texts, that with the smallest ``doc_id``; same columns.
 
-    Rows that share an id stay or go together.
+    A row without an id stays only where no equal text has one.
     """
-    gone = exact_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    texts, shared = _by_beginning(documents, F.struct(*documents.columns))
+    doc_id = F.col("carried.doc_id")
+    first = (
+        texts.join(shared, "slot", "left_semi")
+        .groupBy("chars", "beginning", F.sha2("text", 256))
+        .agg(F.min_by("carried", F.struct(doc_id.isNull(), doc_id)).alias("carried"))
+    )
+    single = texts.join(shared, "slot", "left_anti")
+    return single.select("carried.*").union(first.select("carried.*"))

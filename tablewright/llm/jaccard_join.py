@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import stored
+from tablewright.llm.frames import free_name, numbered, stored
 from tablewright.llm.key_marks import bucket_bits, by_bucket
 from tablewright.llm.text_arrays import SPACED_WORDS, mix, shingle_hashes, slices, word_hashes
 from tablewright.operators.components import connected_components
@@ -47,6 +47,7 @@ BLOCK = 2048
 PIVOTS = 128
 # Shared shingles are counted for each pair where so few nodes have a shingle in their prefix.
 FEW = 32
+NO_ID = -(1 << 63)
 
 
 def shingle_sets(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -194,10 +195,7 @@ def compare(nodes: pa.Table) -> list[tuple[int, int]]:
     Two nodes of which neither is ``open`` are known to be connected.
     """
     sets = [x for rows in slices(nodes.select(["text"]).to_batches()) for x in shingle_sets(rows)]
-    # Rows that share an id bring each other's texts along.
-    fit = [i for i, (x, own) in enumerate(zip(sets, nodes.column("own").to_pylist(), strict=True)) if set_id(x) == own]
-    sets = [sets[i] for i in fit]
-    nodes = nodes.select(["doc", "open", "rest", "tokens"]).take(fit)
+    nodes = nodes.select(["doc", "open", "rest", "tokens"])
     doc, is_open, rest = (nodes.column(k).to_numpy() for k in ("doc", "open", "rest"))
     firsts = [np.array(x, np.int64) for x in nodes.column("tokens").to_pylist()]
 
@@ -334,16 +332,12 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return links.union(compared(rest, F.col("open")))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """For every row: ``doc_id, n_shingles, component_id, class_id``.
+def _components(documents: DataFrame) -> DataFrame:
+    """For every row: ``doc, id, n``, the ``class_id`` of its set and the ``first`` of its component.
 
-    ``n_shingles`` is the size of the text's set of five-word shingles; a shorter text has its
-    whole sequence as one, and a text without words has none and is linked with nothing. Texts
-    are linked at a Jaccard similarity of 0.75 or more. ``component_id`` is the smallest
-    ``doc_id`` that links lead to, and ``class_id`` that of the texts with the same set. A row
-    without an id counts as the smallest id of all; rows that share an id are one document.
+    ``documents`` has ``doc``, a number that no two rows share, ``id`` and ``text``. ``first`` is the
+    ``id`` and ``doc`` of the row with the smallest id; it and ``class_id`` are null without words.
     """
-    documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), "text")
     hot = hot_shingles(documents.select("text"))
     hot_keys = documents.sparkSession.sparkContext.broadcast(hot)
 
@@ -361,8 +355,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             n, own, early, longest, late = zip(*out, strict=True)
             numbers = [pa.array(x, pa.int64()) for x in (n, own, early, longest)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc"), *numbers, pa.array(late, pa.list_(pa.int64()))],
-                ["doc", "n", "own", "early", "longest", "late"],
+                [rows.column("doc"), rows.column("id"), *numbers, pa.array(late, pa.list_(pa.int64()))],
+                ["doc", "id", "n", "own", "early", "longest", "late"],
             )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,59 +367,81 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             ends = np.cumsum(lengths)
             found = rows.column("found").flatten()
             counts, shared = (pc.struct_field(found, name).to_numpy() for name in ("count", "token"))
-            few = rows.select(["class_id", "own", "n", "early", "late"]).to_pylist()
+            few = rows.select(["doc", "n", "early", "late"]).to_pylist()
             for row, first, last in zip(few, ends - lengths, ends, strict=True):
                 late = np.array(row["late"], np.int64)
                 tokens, length = prefix(row["n"], row["early"], counts[first:last], shared[first:last], late)
                 # A similar set may be smaller, and so ask for fewer.
                 least = fewest_matches(least_overlap(row["n"]))
                 if len(tokens) >= least:
-                    out.append((row["class_id"], row["own"], row["n"], row["n"] - length, least, tokens))
+                    out.append((row["doc"], row["n"], row["n"] - length, least, tokens))
             if out:
                 *numbers, tokens = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(x, pa.int64()) for x in numbers), pa.array(tokens, pa.list_(pa.int64()))],
-                    ["doc", "own", "n", "rest", "least", "tokens"],
+                    ["doc", "n", "rest", "least", "tokens"],
                 )
 
-    described = stored(documents.mapInArrow(describe, "doc long, n long, own long, early long, longest long, late array<long>"))
+    schema = "doc long, id long, n long, own long, early long, longest long, late array<long>"
+    described = stored(documents.mapInArrow(describe, schema))
     about = [F.any_value(c).alias(c) for c in ("n", "early", "longest", "late")]
-    classes = described.where("n > 0").groupBy("own").agg(F.min("doc").alias("class_id"), *about)
+    classes = described.where("n > 0").groupBy("own").agg(F.min("doc").alias("doc"), *about)
     found = shared_shingles(documents.select("text"), hot).groupBy("own").agg(
         F.collect_list(F.struct("count", "token")).alias("found")
     )
     nodes = stored(
         classes.join(found, "own", "left")
         .where(F.col("early") - F.coalesce(F.size("found"), F.lit(0)) < F.col("longest"))
-        .mapInArrow(choose, "doc long, own long, n long, rest long, least long, tokens array<long>")
+        .mapInArrow(choose, "doc long, n long, rest long, least long, tokens array<long>")
     )
-    shared = nodes.select("doc", "own", F.explode("tokens").alias("token"))
+    shared = nodes.select("doc", F.explode("tokens").alias("token"))
     repeated = shared.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
-    met = shared.join(repeated, "token").groupBy("doc", "own").agg(F.collect_list("token").alias("tokens"))
-    nodes = stored(nodes.drop("tokens").join(met, ["doc", "own"]).where("size(tokens) >= least"))
-    texts = stored(nodes.select("doc", "own", "rest", "tokens").join(documents, "doc"))
-    components = connected_components(_links(nodes.drop("own"), texts))
-    named = stored(
+    met = shared.join(repeated, "token").groupBy("doc").agg(F.collect_list("token").alias("tokens"))
+    nodes = stored(nodes.drop("tokens").join(met, "doc").where("size(tokens) >= least"))
+    texts = stored(nodes.select("doc", "rest", "tokens").join(documents.select("doc", "text"), "doc"))
+    components = connected_components(_links(nodes, texts))
+    sets = (
         described.where("n > 0")
         .groupBy("own")
-        .agg(F.min("doc").alias("class_id"))
-        .join(components, F.col("class_id") == F.col("node"), "left")
-        .select("own", "class_id", F.coalesce("component", "class_id").alias("component_id"))
+        .agg(F.min("doc").alias("node"), F.min(F.struct("id", "doc")).alias("first"))
+        .join(components, "node", "left")
+        .select("own", "first", F.coalesce("component", "node").alias("component"))
+    )
+    named = stored(
+        sets.select("own", F.col("first.id").alias("class_id"), "component").join(
+            sets.groupBy("component").agg(F.min("first").alias("first")), "component"
+        )
     )
-    no_id = F.lit(-(1 << 63))
+    return described.select("doc", "id", "n", "own").join(named, "own", "left").select("doc", "id", "n", "class_id", "first")
 
-    def known(name: str) -> Column:
-        return F.when(F.col("n") > 0, F.col(name)).otherwise(F.col("doc"))
 
-    return described.select("doc", "n", "own").join(named, "own", "left").select(
-        F.nullif("doc", no_id).alias("doc_id"),
+def _own_id() -> Column:
+    """The id as a number; the smallest of all for a row without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """For every row: ``doc_id, n_shingles, component_id, class_id``.
+
+    ``n_shingles`` is the size of the text's set of five-word shingles; a shorter text has its
+    whole sequence as one, and a text without words has none and is linked with nothing. Texts
+    are linked at a Jaccard similarity of 0.75 or more. ``component_id`` is the smallest
+    ``doc_id`` that links lead to, and ``class_id`` that of the texts with the same set. A row
+    without an id counts as the smallest id of all; rows that share an id are texts of their own.
+    """
+    found = _components(numbered(documents.select(_own_id().alias("id"), "text"), "doc"))
+    return found.select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         F.col("n").alias("n_shingles"),
-        F.nullif(known("component_id"), no_id).alias("component_id"),
-        F.nullif(known("class_id"), no_id).alias("class_id"),
+        F.nullif(F.coalesce("first.id", "id"), F.lit(NO_ID)).alias("component_id"),
+        F.nullif(F.coalesce("class_id", "id"), F.lit(NO_ID)).alias("class_id"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each component, the smallest ``doc_id``; same columns."""
-    gone = near_duplicates(documents).where("not doc_id <=> component_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """The documents with one row of each component, that with the smallest ``doc_id``; same columns."""
+    number = free_name(documents, "number")
+    rows = numbered(documents, number)
+    found = _components(rows.select(F.col(number).alias("doc"), _own_id().alias("id"), "text"))
+    gone = found.where("doc != first.doc").select(F.col("doc").alias(number))
+    return rows.join(gone, number, "left_anti").select(*documents.columns)

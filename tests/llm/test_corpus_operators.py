@@ -101,6 +101,15 @@ def test_near_duplicates(documents, texts, nothing, monkeypatch, block, few):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, jaccard_join.drop_near_duplicates])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    a, b, c, d, e = (" ".join(prose(i, 60)) for i in range(60, 65))
+    # Made-up rows: ids that are missing, shared by different texts, or repeated with their text.
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, a), (2, b), (3, c), (0, d), (0, e)])
+
+
 def test_repeated_passages(documents, texts, nothing):
     seen, expected = set(), {}
     for i, text in texts.items():
