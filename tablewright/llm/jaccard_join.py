@@ -12,7 +12,8 @@ other has is done with after that count.
 
 Documents with equal sets are one node of the join. Nodes that share enough of their prefixes
 form clusters, which are compared in blocks of bounded size, and a block returns only as many
-links as connect it. Nodes that one round has connected are not compared again in the next.
+links as connect it. Nodes that one round has connected are not compared again in the next,
+which compares what is left as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import free_name, numbered, stored
-from tablewright.llm.key_marks import bucket_bits, by_bucket
+from tablewright.llm.key_marks import PACKED, bucket_bits, by_bucket, is_marked, pack_keys, repeated_keys
 from tablewright.llm.text_arrays import SPACED_WORDS, mix, shingle_hashes, slices, word_hashes
 from tablewright.operators.components import connected_components
 
@@ -42,7 +43,7 @@ HELD = 1 << 20
 # counted by document but end the order. There can be no more of them than the part says.
 HOT_PART = 1 << 18
 HOT_COUNT = 1 << 12
-# Nodes of a cluster that are compared in one task, and those of them that every task gets.
+# Nodes in a block of a cluster, and those of them that every block gets in the first round.
 BLOCK = 2048
 PIVOTS = 128
 # Shared shingles are counted for each pair where so few nodes have a shingle in their prefix.
@@ -192,11 +193,16 @@ def prefix(size: int, early: int, counts: np.ndarray, tokens: np.ndarray, late:
 def compare(nodes: pa.Table) -> list[tuple[int, int]]:
     """Links between nodes that are similar enough, as few as connect them.
 
-    Two nodes of which neither is ``open`` are known to be connected.
+    Nodes with the same ``group`` are known to be connected. Where there are two values of
+    ``part``, nodes are compared only with those of the other part.
     """
+    order = np.argsort(nodes.column("part").to_numpy(), kind="stable")
     sets = [x for rows in slices(nodes.select(["text"]).to_batches()) for x in shingle_sets(rows)]
-    nodes = nodes.select(["doc", "open", "rest", "tokens"])
-    doc, is_open, rest = (nodes.column(k).to_numpy() for k in ("doc", "open", "rest"))
+    sets = [sets[i] for i in order]
+    nodes = nodes.select(["doc", "group", "part", "rest", "tokens"]).take(order)
+    doc, group, part, rest = (nodes.column(k).to_numpy() for k in ("doc", "group", "part", "rest"))
+    group = np.unique(group, return_inverse=True)[1]
+    border = int((part == part[0]).sum()) % len(part)  # 0 if there is one part
     firsts = [np.array(x, np.int64) for x in nodes.column("tokens").to_pylist()]
 
     def flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,19 +215,18 @@ def compare(nodes: pa.Table) -> list[tuple[int, int]]:
     least, whole = SIMILARITY
     in_prefix = np.zeros(int(prefixes.max(initial=0)) + 1, np.int32)
     in_set = np.zeros(int(shingles.max(initial=0)) + 1, np.int32)
-    group = np.arange(len(doc))
     links = []
-    for i in range(len(doc) - 1):
+    for i in range(border or len(doc) - 1):
+        after = border or i + 1
         own = prefixes[at[i] : at[i + 1]]
         in_prefix[own] = 1
-        shared = np.add.reduceat(in_prefix[prefixes[at[i + 1] :]], at[i + 1 : -1] - at[i + 1])
+        shared = np.add.reduceat(in_prefix[prefixes[at[after] :]], at[after : -1] - at[after])
         in_prefix[own] = 0
         # What two sets share is in both prefixes, or behind the one that ends first.
-        near = (shared + np.maximum(rest[i], rest[i + 1 :])) * (least + whole) >= least * (sizes[i] + sizes[i + 1 :])
-        near &= whole * np.minimum(sizes[i], sizes[i + 1 :]) >= least * np.maximum(sizes[i], sizes[i + 1 :])
-        near &= group[i + 1 :] != group[i]
-        near &= is_open[i + 1 :] | is_open[i]
-        near = np.flatnonzero(near) + i + 1
+        near = (shared + np.maximum(rest[i], rest[after :])) * (least + whole) >= least * (sizes[i] + sizes[after :])
+        near &= whole * np.minimum(sizes[i], sizes[after :]) >= least * np.maximum(sizes[i], sizes[after :])
+        near &= group[after :] != group[i]
+        near = np.flatnonzero(near) + after
         if not len(near):
             continue
         own = shingles[inside[i] : inside[i + 1]]
@@ -306,30 +311,86 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(F.col("cluster"))
     pivot = F.pmod(F.xxhash64("doc", "cluster"), F.col("size")) < PIVOTS
 
-    def compared(nodes: DataFrame, everywhere: Column) -> DataFrame:
-        """Links within blocks; nodes that are to be ``everywhere`` are in each block."""
-        own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-        blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-        small = (F.col("blocks") == 1).alias("small")
-        dealt = nodes.select("doc", "open", small, task.alias("task"), F.explode(blocks).alias("block"))
-        return dealt.join(texts, "doc").groupBy("small", "task", "block").applyInArrow(link, "a long, b long")
-
-    links = stored(compared(members.withColumn("open", F.lit(True)), pivot))
-    split = members.where("blocks > 1")
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    blocks = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = members.select(
+        "doc",
+        F.col("doc").alias("group"),
+        F.lit(0).alias("part"),
+        (F.col("blocks") == 1).alias("small"),
+        task.alias("task"),
+        F.explode(blocks).alias("block"),
+    )
+    links = stored(dealt.join(texts, "doc").groupBy("small", "task", "block").applyInArrow(link, "a long, b long"))
+    split = members.where("blocks > 1").select("doc", "cluster")
     if split.isEmpty():
         return links
-    # A large cluster is mostly one component by now. Only nodes outside it meet all others.
+    # A large cluster is mostly one component by now. Only nodes outside it meet others.
     found = connected_components(links.join(split.select(F.col("doc").alias("a")), "a"))
     placed = stored(
-        split.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-            "component", F.coalesce("component", "doc")
+        split.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
+            "doc", "cluster", F.coalesce("component", "doc").alias("group")
         )
     )
-    largest = (
-        placed.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
+    possible = stored(with_possible_partner(placed.join(texts.select("doc", "text"), "doc")))
+    pairs = pairs_of_blocks(possible).join(texts, "doc")
+    return links.union(pairs.groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long"))
+
+
+def with_possible_partner(nodes: DataFrame) -> DataFrame:
+    """``doc, cluster, group`` of the nodes that may be similar to another one of their cluster.
+
+    ``nodes`` has their ``text`` too. What a set shares with a similar one is among the shingles
+    that any other set has. With ``s`` of these, a set of ``n`` can be similar only to sets of at
+    most ``reach`` shingles. Of two similar sets the smaller one reaches beyond its own size.
+    """
+    bits = bucket_bits(nodes.sparkSession)
+    least, whole = SIMILARITY
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack_keys(((x, None) for rows in slices(batches) for x in shingle_sets(rows)), bits)
+
+    packed = nodes.select("text").mapInArrow(pack, PACKED)
+    several = nodes.sparkSession.sparkContext.broadcast(repeated_keys(packed, bits, tagged=False))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            sizes = [(len(x), int(is_marked(several.value, x).sum())) for x in shingle_sets(rows)]
+            n, shared = np.array(sizes, np.int64).reshape(-1, 2).T
+            reach = shared * (least + whole) // least - n
+            kept = [rows.column(k) for k in ("doc", "cluster", "group")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(n), pa.array(reach)], ["doc", "cluster", "group", "n", "reach"])
+
+    measured = stored(nodes.mapInArrow(measure, "doc long, cluster long, group long, n long, reach long"))
+    smaller = measured.where("reach >= n").groupBy("cluster").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    return (
+        measured.join(smaller, "cluster")
+        .where("reach >= n or (least <= reach and most >= n)")
+        .select("doc", "cluster", "group")
+    )
+
+
+def pairs_of_blocks(nodes: DataFrame) -> DataFrame:
+    """``doc, group, part, cluster, low, high``: nodes dealt to tasks, each for one pair of blocks.
+
+    ``nodes`` has ``doc``, ``cluster`` and ``group``, in which nodes are connected. A cluster's
+    largest group has blocks of its own, which do not meet each other. All others do, once.
+    """
+    groups = nodes.groupBy("cluster", "group").count()
+    sizes = groups.groupBy("cluster").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("others"),
+        F.ceil(F.max("count") / BLOCK).cast("int").alias("mains"),
+    )
+    in_main = F.col("group") == F.col("main")
+    number = F.xxhash64("doc")
+    part = F.when(in_main, F.col("others") + F.pmod(number, F.col("mains"))).otherwise(F.pmod(number, F.col("others")))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    return (
+        nodes.join(sizes.where("others > 0"), "cluster")
+        .select("doc", "group", part.cast("int").alias("part"), "cluster", F.explode(F.sequence(F.lit(0), last)).alias("met"))
+        .select("doc", "group", "part", "cluster", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"))
     )
-    rest = placed.join(largest, "cluster").withColumn("open", F.col("component") != F.col("main"))
-    return links.union(compared(rest, F.col("open")))
 
 
 def _components(documents: DataFrame) -> DataFrame:

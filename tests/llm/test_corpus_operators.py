@@ -101,6 +101,34 @@ def test_near_duplicates(documents, texts, nothing, monkeypatch, block, few):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_texts_of_one_template_are_ruled_out(spark):
+    template = prose(70, 160)
+    texts = [" ".join(template + prose(100 + i, 40)) for i in range(30)]
+    near = " ".join([*template, *prose(100, 40)[:-2]])
+    rows = [(i, 1, i, text) for i, text in enumerate(texts)]
+    schema = "doc long, cluster long, group long, text string"
+    assert jaccard_join.with_possible_partner(spark.createDataFrame(rows, schema)).count() == 0
+    possible = jaccard_join.with_possible_partner(spark.createDataFrame([*rows, (99, 1, 99, near)], schema))
+    assert {0, 99} <= {r["doc"] for r in possible.collect()}
+
+
+def test_open_nodes_meet_in_pairs_of_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 50)
+    group = {i: 0 if i < 300 else i for i in range(600)}
+    nodes = spark.createDataFrame([(i, 1, g) for i, g in group.items()], "doc long, cluster long, group long")
+    tasks: dict[tuple, list] = {}
+    for row in jaccard_join.pairs_of_blocks(nodes).collect():
+        tasks.setdefault((row["low"], row["high"]), []).append((row["doc"], row["part"]))
+    assert max(map(len, tasks.values())) < 3 * 50
+    met = [
+        (a, b)
+        for (low, high), members in tasks.items()
+        for (a, p), (b, q) in combinations(sorted(members), 2)
+        if low == high or p != q
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(group, 2) if b >= 300]
+
+
 @pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, jaccard_join.drop_near_duplicates])
 def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
     a, b, c, d, e = (" ".join(prose(i, 60)) for i in range(60, 65))
