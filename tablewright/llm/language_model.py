@@ -32,8 +32,7 @@ CONTEXT = 5
 WIDTH = 16
 BATCH = 2048
 NOISE = 64
-# Each round of training reads one in so many training documents, other ones each time.
-SHARE = 8
+# Each round of training reads its part of the training documents, all rounds together every one.
 ROUNDS = 2
 RATE = 0.1
 
@@ -193,6 +192,12 @@ def windows(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     )
 
 
+def training_parts(training: DataFrame) -> list[DataFrame]:
+    """The texts that each round of training reads."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+    return [training.where(part == number).select("text") for number in range(ROUNDS)]
+
+
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
     """Every task trains a copy on its documents; the copies' mean starts the next round."""
     model = Model(vocabulary.symbol_tokens)
@@ -214,7 +219,7 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
         if n:
             yield pack(n, [v / n for v in total])
 
-    for number in range(ROUNDS):
+    for number, part in enumerate(training_parts(training)):
         start = context.broadcast(model)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +240,6 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
             if seen:
                 yield pack(seen, own.parameters)
 
-        part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARE)) == number).select("text")
         # Means of means, in a few tasks, so that the driver gets a few rows however many tasks train.
         copies = part.mapInArrow(fit, schema).repartition(16).mapInArrow(mean, schema).toArrow()
         for row in mean(iter(copies.to_batches())):

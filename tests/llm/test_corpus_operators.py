@@ -259,6 +259,11 @@ def test_language_model(spark, documents, texts, nothing):
     assert {i: r["n_tokens"] for i, r in scored.items()} == {i: len((t or "").encode().split()) + 1 for i, t in texts.items()}
 
 
+def test_language_model_reads_every_training_document(documents, texts):
+    read = [r["text"] for part in language_model.training_parts(documents) for r in part.collect()]
+    assert sorted(t or "" for t in read) == sorted(t or "" for t in texts.values())
+
+
 def test_shards(documents, texts, nothing, tmp_path):
     shards = sharding.assign_shards(documents, 4000)
     found = by_id(shards)
