@@ -41,19 +41,22 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def annotate(
-    documents: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], Iterable[pa.Array]]
+    documents: DataFrame,
+    fields: str,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.Array]],
+    sized_by: str = "text",
 ) -> tuple[DataFrame, str]:
     """``documents`` with one more struct column, and that column's name.
 
-    ``compute`` gets slices of rows and returns one Arrow array for each field. Every
-    input column is carried along, so nothing has to be joined back.
+    ``compute`` gets slices of rows, of about the same size in the column ``sized_by``, and
+    returns one Arrow array for each field. Every input column is carried along, so nothing has to be joined back.
     """
     added = T._parse_datatype_string(fields)
     name = free_name(documents, "found")
     arrow = [pa.field(f.name, to_arrow_type(f.dataType)) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, sized_by):
             made = [a.cast(f.type) for a, f in zip(compute(rows), arrow, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.StructArray.from_arrays(made, fields=arrow)], [*rows.schema.names, name]

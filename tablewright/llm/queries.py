@@ -1,18 +1,21 @@
 """The corpus operators over whole tables: each function takes (spark, table folder).
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ...) and ``benchmark``
-(``item_id``, ``text``). Tokenizer files come from the folder in ``TOKENIZER_DIR``.
+(``item_id``, ``text``). Those over conversations take the rows of their turns instead. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
+    chat_format,
     contamination,
+    conversation_repair,
     exact_dedup,
     jaccard_join,
     language,
@@ -21,9 +24,11 @@ from tablewright.llm import (
     repeats,
     secrets,
     sharding,
+    token_alignment,
     tokens,
 )
-from tablewright.llm.frames import fold_of
+from tablewright.llm.frames import fold_of, stored
+from tablewright.llm.ordered import digest_groups, together
 from tablewright.sources.files import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -125,3 +130,53 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores, train_tokens = language_model.score_documents(documents, documents.where("not held_out"))
     columns = ("doc_id", "held_out", "n_tokens", "n_known")
     return scores.select(*columns, F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def formatted_conversations(records: list[DataFrame]) -> DataFrame:
+    """Digests of conversations formatted for training, read back from the formatted text.
+
+    Each table of ``records`` may have a layout of its own, beside ``conv_id`` and ``turn``. A
+    conversation's turns are sorted by ``turn``, whichever table they come from.
+    """
+    turns = reduce(DataFrame.union, [chat_format.canonical_turns(r, "conv_id", "turn") for r in records])
+    formatted = chat_format.format_turns(together(turns, "conv_id", "turn", "part", "role", "text"))
+    read = chat_format.read_turns(formatted.select("conv_id", "formatted", "loss"))
+    said = F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("turns")
+    parts = read.select("conv_id", said, F.col("learned").alias("loss"), "formatted")
+    digests = digest_groups(parts, "conv_id", ["turns", "loss", "formatted"])
+    return digests.select(
+        "conv_id", F.col("n_rows").alias("n_turns"), "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of all ``conversations``.
+
+    One without turns has no faults, no edits and an empty text.
+    """
+    rows = conversation_repair.filled(turns)
+    plans = stored(conversation_repair.plan_repairs(rows))
+    repaired = conversation_repair.repair_turns(rows, plans)
+    line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "role", F.lit(":"), "text")
+    digests = digest_groups(repaired.select("conv_id", line.alias("repaired")), "conv_id", ["repaired"])
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    wanted = conversations.select(F.col("conv_id").alias("wanted")).distinct()
+    found = plans.join(digests.withColumnRenamed("conv_id", "own"), F.col("conv_id").eqNullSafe(F.col("own")), "left")
+    return wanted.join(found, F.col("wanted").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("wanted").alias("conv_id"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in every document."""
+    files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned, found = token_alignment.align_tokens(_documents(spark, base_dir), *files)
+    digest = F.when(F.col(f"{found}.groups") == "", "").otherwise(F.sha2(f"{found}.groups", 256))
+    numbers = [f"{found}.{c}" for c in ("n_a", "n_b", "n_groups", "n_links")]
+    rows = stored(aligned.select("doc_id", *numbers, digest.alias("groups_sha256"), f"{found}.links"))
+    return token_alignment.score_links(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

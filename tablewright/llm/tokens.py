@@ -121,6 +121,11 @@ class TokenEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def units(self, text: str) -> list[str | bytes]:
+        """The text in parts that no token crosses."""
+        # bytes.split() parts at ASCII white space only, str.split() at more than that.
+        return text.encode().split() if self.parted and not (self.added and self.added.search(text)) else [text]
+
     def learn(self, units: list[str | bytes]) -> None:
         """Remember the ids of new units, all in one array."""
         texts = [u if isinstance(u, str) else u.decode() for u in units]
@@ -133,10 +138,7 @@ class TokenEncoder:
         """The ids of all texts in one array, and the offsets of each text's."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        # bytes.split() parts at ASCII white space only, str.split() at more than that.
-        units = [
-            t.encode().split() if self.parted and not (self.added and self.added.search(t)) else [t] for t in texts
-        ]
+        units = [self.units(t) for t in texts]
         self.learn(list(set(chain.from_iterable(units)).difference(self.number)))
         total = sum(map(len, units))
         numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(units)), np.int64, total)
