@@ -10,6 +10,8 @@ per key, the latest committed attempt:
 * A batch that is written again after a restart finds its key committed and is
   skipped, so replays neither duplicate nor lose rows.
 * An attempt that stopped half-way has no commit entry and is never read.
+* Every so many entries, the whole log is written again as one file under
+  ``<root>/_checkpoints``, and readers open only that and the entries after it.
 
 The hidden ``_commits`` folder keeps the layout readable as a plain Parquet dataset too.
 """
@@ -19,13 +21,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.sources.store import StoreSettings
 
 LOG_SCHEMA = "key long, attempt string, batch long"
+CHECKPOINT_EVERY = 64
 
 
 def _opts(store: StoreSettings | None) -> dict[str, str]:
@@ -60,16 +61,61 @@ def commit_write(
     return path
 
 
+def _listed(spark: SparkSession, pattern: str, store: StoreSettings | None) -> list[str]:
+    """The paths that match ``pattern``; none where its folder does not exist. Nothing is opened."""
+    context = spark.sparkContext
+    settings = context._jvm.org.apache.hadoop.conf.Configuration(context._jsc.hadoopConfiguration())
+    for name, value in _opts(store).items():
+        settings.set(name, value)
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(found.getPath().toString()) for found in path.getFileSystem(settings).globStatus(path) or []]
+
+
+def _log_entries(spark: SparkSession, root: str, store: StoreSettings | None) -> tuple[list[Row], list[Row]]:
+    """All entries of the log: those of its newest checkpoint, and those that are newer.
+
+    A checkpoint counts once its job is committed. Entries are told apart by their attempt, so one
+    that a slow writer added behind others is found too.
+    """
+    root = root.rstrip("/")
+    folded: list[Row] = []
+    checkpoints = sorted(_listed(spark, f"{root}/_checkpoints/*/_SUCCESS", store))
+    if checkpoints:
+        path = checkpoints[-1].removesuffix("/_SUCCESS")
+        folded = spark.read.schema(LOG_SCHEMA).options(**_opts(store)).parquet(path).collect()
+    known = {f"{entry['key']}-{entry['attempt']}" for entry in folded}
+    newer = [path for path in _listed(spark, f"{root}/_commits/*", store) if path.rsplit("/", 1)[1] not in known]
+    if not newer:
+        return folded, []
+    entries = spark.read.schema(LOG_SCHEMA).options(**_opts(store)).json(newer)
+    return folded, entries.where("key is not null").collect()
+
+
 def commit_log(spark: SparkSession, root: str, store: StoreSettings | None = None) -> list[Row]:
-    """The latest attempt of every committed key: one small row per key, none before the first commit."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).options(**_opts(store)).json(f"{root.rstrip('/')}/_commits/*")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    latest = F.max(F.struct("attempt", "batch")).alias("latest")
-    return log.where("key is not null").groupBy("key").agg(latest).select("key", "latest.*").collect()
+    """The latest attempt of every committed key: one small row per key, none before the first commit.
+
+    One file holds all entries up to the newest checkpoint (:func:`checkpoint_log`).
+    """
+    folded, newer = _log_entries(spark, root, store)
+    latest: dict[int, Row] = {}
+    for entry in [*folded, *newer]:
+        if entry["key"] not in latest or latest[entry["key"]]["attempt"] < entry["attempt"]:
+            latest[entry["key"]] = entry
+    return list(latest.values())
+
+
+def checkpoint_log(spark: SparkSession, root: str, store: StoreSettings | None = None) -> None:
+    """Write the whole log as one file if ``CHECKPOINT_EVERY`` entries or more came since the last time.
+
+    Writers that go on for long call this now and then, so that readers open a bounded number of files.
+    """
+    folded, newer = _log_entries(spark, root, store)
+    if len(newer) < CHECKPOINT_EVERY:
+        return
+    entries = sorted([*folded, *newer], key=lambda entry: entry["attempt"])
+    path = f"{root.rstrip('/')}/_checkpoints/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    whole = spark.createDataFrame([tuple(entry) for entry in entries], LOG_SCHEMA).coalesce(1)
+    whole.write.mode("errorifexists").options(**_opts(store)).parquet(path)
 
 
 def committed(spark: SparkSession, root: str, store: StoreSettings | None = None) -> dict[int, str]:

@@ -22,7 +22,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.commits import commit_log, commit_write, committed, read_committed
+from tablewright.sources.commits import (
+    CHECKPOINT_EVERY,
+    checkpoint_log,
+    commit_log,
+    commit_write,
+    committed,
+    read_committed,
+)
 
 FOLD_EVERY = 16
 
@@ -54,6 +61,8 @@ def merge_into_snapshot(
         return False
     version = max((entry["key"] for entry in log), default=-1) + 1
     commit_write(combine(read_snapshot(spark, root, schema), updates), root, version, "version", batch=batch_id)
+    if len(log) % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+        checkpoint_log(spark, root)
     return True
 
 
@@ -82,6 +91,8 @@ class BatchLog:
             return False
         commit_write(df, self.root, batch_id, "batch_id")
         self._done.add(batch_id)
+        if len(self._done) % CHECKPOINT_EVERY == 0:
+            checkpoint_log(df.sparkSession, self.root)
         return True
 
 

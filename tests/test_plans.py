@@ -8,18 +8,13 @@ import re
 
 import pytest
 
+from tablewright.__main__ import jobs
 from tablewright.operators import catalog as cat
-from tablewright.plans import catalog, lyrics, text_files
+from tablewright.plans import catalog, lyrics, models
 from tablewright.sources import read_table
 
-JOBS = {
-    name: getattr(module, name)
-    for module in (catalog, lyrics, text_files)
-    for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name))
-    and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and not name.startswith("run_") and name not in {"copy_dataset", "write_month_folders"}
-}
+MODEL_JOBS = {name for name, job in jobs().items() if job.__module__ == models.__name__}
+JOBS = {name: job for name, job in jobs().items() if name not in MODEL_JOBS}
 # The pair lines of this job are Python's repr, rendered after aggregation.
 ARROW_UDF_JOBS = {"file_word_count_to_store"}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
 
 import pytest
@@ -26,6 +27,7 @@ from tablewright.sources import (
     write_parquet,
     write_text_lines,
 )
+from tablewright.sources import commits
 from tests.conftest import rows_multiset
 
 
@@ -196,3 +198,27 @@ def test_word_index_prunes_by_word(spark, tmp_path):
     found = read_published(spark, str(tmp_path / "index")).where("word = 'b'")
     assert {(r["file_name"], *r["line_nos"]) for r in found.collect()} == {("f", 1), ("g", 1)}
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,b)]" in plan_text(found)
+
+
+def test_a_long_commit_log_is_read_from_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "CHECKPOINT_EVERY", 5)
+    root = str(tmp_path / "log")
+    assert commits.commit_log(spark, root) == []
+    log = tmp_path / "log" / "_commits"
+    # Entries as writers leave them, one of which committed its key a second time.
+    for number in range(23):
+        key, attempt = number % 22, f"{number:020d}-made"
+        entry = log / f"{key}-{attempt}"
+        entry.mkdir(parents=True)
+        (entry / "part-0.json").write_text(json.dumps({"key": key, "attempt": attempt, "batch": number}))
+        if number % 4 == 0:
+            commits.checkpoint_log(spark, root)
+    folded, newer = commits._log_entries(spark, root, None)
+    assert len(folded) + len(newer) == 23 and len(newer) < 2 * 5
+    found = {entry["key"]: entry["batch"] for entry in commits.commit_log(spark, root)}
+    assert found == {**{key: key for key in range(22)}, 0: 22}
+    # A late entry with an older attempt than the checkpoint's is found as well.
+    late = log / "99-00000000000000000001-late"
+    late.mkdir()
+    (late / "part-0.json").write_text(json.dumps({"key": 99, "attempt": "00000000000000000001-late", "batch": None}))
+    assert commits.committed(spark, root)[99] == "00000000000000000001-late"
