@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.ordered import together
+from tablewright.llm.workers import task
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 2, 3, 2, 1
@@ -200,7 +201,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
 
     ordered = together(mark_faults(turns), "conv_id", "turn", "digest", "copy").select("conv_id", "turn", "code")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return ordered.mapInArrow(run, f"conv_id {kind}, {', '.join(f'{c} long' for c in fields)}, audit string")
+    return ordered.mapInArrow(task(run), f"conv_id {kind}, {', '.join(f'{c} long' for c in fields)}, audit string")
 
 
 def repair_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def repair_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     first = plans.select("conv_id", "audit", *[F.lit(None).alias(c) for c in ("turn", "role", "text", "digest")])
     ordered = together(first.union(rows), "conv_id", F.col("audit").isNull(), "turn", "digest")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return ordered.select("conv_id", "audit", "role", "text").mapInArrow(run, f"conv_id {kind}, position long, role string, text string")
+    return ordered.select("conv_id", "audit", "role", "text").mapInArrow(task(run), f"conv_id {kind}, position long, role string, text string")
 
 
 def filled(turns: DataFrame) -> DataFrame:

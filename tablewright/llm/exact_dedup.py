@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.frames import stored
+
 
 def normalized(text: str = "text") -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
@@ -56,15 +58,22 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """For every row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     A row without an equal is a group of its own. The digest of every row finds its group;
-    a large group's rows are an ordinary skewed join side, which Spark splits.
+    a large group's rows are an ordinary skewed join side, which Spark splits. Of rows that are
+    equal in id and text, only the first is kept.
     """
-    digests = documents.select("doc_id", F.sha2(normalized(), 256).alias("text_sha256"))
+    digest = F.sha2(normalized(), 256).alias("text_sha256")
+    digests = stored(documents.select("doc_id", digest, F.monotonically_increasing_id().alias("number")))
+    repeated = digests.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    repeated = repeated.where("n > 1").select(F.col("doc_id").alias("own"), F.col("text_sha256").alias("digest"), "first")
+    same = F.col("doc_id").eqNullSafe(F.col("own")) & (F.col("text_sha256") == F.col("digest"))
     keep = F.coalesce("keep_id", "doc_id")
-    return digests.join(duplicate_groups(documents), "text_sha256", "left").select(
+    is_first = F.coalesce(F.col("number") == F.col("first"), F.lit(True))
+    found = digests.join(repeated, same, "left").join(duplicate_groups(documents), "text_sha256", "left")
+    return found.select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        keep.eqNullSafe(F.col("doc_id")).alias("kept"),
+        (keep.eqNullSafe(F.col("doc_id")) & is_first).alias("kept"),
         "text_sha256",
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablewright.llm.text_arrays import slices
+from tablewright.llm.text_arrays import SLICE_BYTES, slices
+from tablewright.llm.workers import task
 from tablewright.sources.workspace import output_path
 
 
@@ -45,24 +46,27 @@ def annotate(
     fields: str,
     compute: Callable[[pa.RecordBatch], Iterable[pa.Array]],
     sized_by: str = "text",
+    slice_bytes: int = SLICE_BYTES,
+    uses: Callable | None = None,
 ) -> tuple[DataFrame, str]:
     """``documents`` with one more struct column, and that column's name.
 
-    ``compute`` gets slices of rows, of about the same size in the column ``sized_by``, and
-    returns one Arrow array for each field. Every input column is carried along, so nothing has to be joined back.
+    ``compute`` gets slices of rows, of about ``slice_bytes`` in the column ``sized_by``, and
+    returns one Arrow array for each field. It may keep results of ``uses`` for later tasks. Every
+    input column is carried along, so nothing has to be joined back.
     """
     added = T._parse_datatype_string(fields)
     name = free_name(documents, "found")
     arrow = [pa.field(f.name, to_arrow_type(f.dataType)) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, sized_by):
+        for rows in slices(batches, sized_by, slice_bytes):
             made = [a.cast(f.type) for a, f in zip(compute(rows), arrow, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.StructArray.from_arrays(made, fields=arrow)], [*rows.schema.names, name]
             )
 
-    return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField(name, added)])), name
+    return documents.mapInArrow(task(run, uses), T.StructType([*documents.schema.fields, T.StructField(name, added)])), name
 
 
 def fold_of(doc_id: str = "doc_id", folds: int = 5):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.frames import free_name, numbered, stored
 from tablewright.llm.key_marks import PACKED, bucket_bits, by_bucket, is_marked, pack_keys, repeated_keys
 from tablewright.llm.text_arrays import SPACED_WORDS, mix, shingle_hashes, slices, word_hashes
+from tablewright.llm.workers import group_task, task
 from tablewright.operators.components import connected_components
 
 WORDS = 5
@@ -90,7 +91,7 @@ def hot_shingles(documents: DataFrame) -> np.ndarray:
             tokens = pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64())
             yield pa.RecordBatch.from_arrays([tokens, pa.array(np.r_[counts.sum(), counts[often]])], ["token", "n"])
 
-    counts = stored(documents.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
+    counts = stored(documents.mapInArrow(task(count), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
     total = counts.where("token is null").select("n").first()
     least = max(HOT_COUNT, total["n"] // HOT_PART if total else 0)
     hot = counts.where((F.col("n") > least) & F.col("token").isNotNull()).select("token").toArrow()
@@ -165,8 +166,8 @@ def shared_shingles(documents: DataFrame, hot: np.ndarray) -> DataFrame:
         several = counts > 1
         return pa.table({"own": owns[several], "count": counts[several], "token": tokens[several]})
 
-    packed = documents.mapInArrow(pack, "bucket long, keys binary, owns binary")
-    return packed.groupBy("bucket").applyInArrow(count, "own long, count long, token long")
+    packed = documents.mapInArrow(task(pack), "bucket long, keys binary, owns binary")
+    return packed.groupBy("bucket").applyInArrow(group_task(count), "own long, count long, token long")
 
 
 def prefix(size: int, early: int, counts: np.ndarray, tokens: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, int]:
@@ -321,7 +322,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         task.alias("task"),
         F.explode(blocks).alias("block"),
     )
-    links = stored(dealt.join(texts, "doc").groupBy("small", "task", "block").applyInArrow(link, "a long, b long"))
+    links = stored(dealt.join(texts, "doc").groupBy("small", "task", "block").applyInArrow(group_task(link), "a long, b long"))
     split = members.where("blocks > 1").select("doc", "cluster")
     if split.isEmpty():
         return links
@@ -334,7 +335,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
     possible = stored(with_possible_partner(placed.join(texts.select("doc", "text"), "doc")))
     pairs = pairs_of_blocks(possible).join(texts, "doc")
-    return links.union(pairs.groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long"))
+    return links.union(pairs.groupBy("cluster", "low", "high").applyInArrow(group_task(link), "a long, b long"))
 
 
 def with_possible_partner(nodes: DataFrame) -> DataFrame:
@@ -350,7 +351,7 @@ def with_possible_partner(nodes: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pack_keys(((x, None) for rows in slices(batches) for x in shingle_sets(rows)), bits)
 
-    packed = nodes.select("text").mapInArrow(pack, PACKED)
+    packed = nodes.select("text").mapInArrow(task(pack), PACKED)
     several = nodes.sparkSession.sparkContext.broadcast(repeated_keys(packed, bits, tagged=False))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,7 +362,7 @@ def with_possible_partner(nodes: DataFrame) -> DataFrame:
             kept = [rows.column(k) for k in ("doc", "cluster", "group")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(n), pa.array(reach)], ["doc", "cluster", "group", "n", "reach"])
 
-    measured = stored(nodes.mapInArrow(measure, "doc long, cluster long, group long, n long, reach long"))
+    measured = stored(nodes.mapInArrow(task(measure), "doc long, cluster long, group long, n long, reach long"))
     smaller = measured.where("reach >= n").groupBy("cluster").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
     return (
         measured.join(smaller, "cluster")
@@ -444,7 +445,7 @@ def _components(documents: DataFrame) -> DataFrame:
                 )
 
     schema = "doc long, id long, n long, own long, early long, longest long, late array<long>"
-    described = stored(documents.mapInArrow(describe, schema))
+    described = stored(documents.mapInArrow(task(describe), schema))
     about = [F.any_value(c).alias(c) for c in ("n", "early", "longest", "late")]
     classes = described.where("n > 0").groupBy("own").agg(F.min("doc").alias("doc"), *about)
     found = shared_shingles(documents.select("text"), hot).groupBy("own").agg(
@@ -453,7 +454,7 @@ def _components(documents: DataFrame) -> DataFrame:
     nodes = stored(
         classes.join(found, "own", "left")
         .where(F.col("early") - F.coalesce(F.size("found"), F.lit(0)) < F.col("longest"))
-        .mapInArrow(choose, "doc long, n long, rest long, least long, tokens array<long>")
+        .mapInArrow(task(choose), "doc long, n long, rest long, least long, tokens array<long>")
     )
     shared = nodes.select("doc", F.explode("tokens").alias("token"))
     repeated = shared.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.llm.workers import group_task
+
 # A bitmap of 2**MARK_BITS bits: 16 MiB.
 MARK_BITS = 27
 PACKED = "bucket long, keys binary"
@@ -100,4 +102,4 @@ def repeated_keys(packed: DataFrame, bits: int, tagged: bool) -> np.ndarray:
         marks = set_bits((repeated >> np.uint64(32 - (MARK_BITS - bits))).astype(np.int64), bits)
         return pa.table({"bucket": rows.column("bucket").slice(0, 1), "marks": pa.array([marks], pa.binary())})
 
-    return collect_marks(packed.groupBy("bucket").applyInArrow(find, "bucket long, marks binary"), bits)
+    return collect_marks(packed.groupBy("bucket").applyInArrow(group_task(find), "bucket long, marks binary"), bits)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.frames import annotate
 from tablewright.llm.text_arrays import mix, slices
+from tablewright.llm.workers import task
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -76,7 +77,7 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = 10_000
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
 
-    counts = labelled.where(draw < share[F.col("lang")]).mapInArrow(count, "cell long, n long")
+    counts = labelled.where(draw < share[F.col("lang")]).mapInArrow(task(count), "cell long, n long")
     cells = counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(len(languages) << BUCKET_BITS)
     total[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
@@ -118,6 +119,10 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> tuple[DataFr
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told; same columns."""
+    """The documents whose language can be told; same columns.
+
+    If the model knows no language, these are all that have a letter.
+    """
     scored, found = predict_language(documents, model)
-    return scored.where(F.col(f"{found}.lang_pred") != UNKNOWN).select(*documents.columns)
+    has_letters = (F.col(f"{found}.lang_pred") != UNKNOWN) | (F.col(f"{found}.score") == 0)
+    return scored.where(has_letters).select(*documents.columns)

@@ -1,10 +1,12 @@
 """Scores of texts under a log-bilinear neural language model learned from the corpus.
 
-Frequent words are symbols of the model; all others are grouped by their last two bytes, and
-a group is one symbol. The model predicts a symbol from the ones before it. It is trained by
-noise-contrastive estimation, which needs no sums over all symbols; scoring does these sums
-with matrix products, so that probabilities add up to one. Within a group, a word has its
-share of the group's tokens. Word counts cover every training document.
+The vocabulary has two levels. The most frequent words are classes of their own; all other words
+that occur often enough are sorted by their endings and cut into classes of bounded size, so that
+more words make more classes. The model predicts a token's class from the classes before it, and
+then the word among those of its class, from the same context. Both are trained by
+noise-contrastive estimation, which needs no sums over all words; scoring does these sums with
+matrix products, so that probabilities add up to one. The rare words of a class share one place in
+it, by their counts. Counts and training cover every training document.
 """
 
 from __future__ import annotations
@@ -19,22 +21,27 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.frames import annotate, stored
 from tablewright.llm.text_arrays import LOWER, SPACED_WORDS, find_words, flat_bytes, hash_words, slices
+from tablewright.llm.workers import task
 
 # The end of a text is a token too.
 END = np.uint64(0x5EED)
-# Symbols: the most frequent words, then groups of words by ending, the last for all others.
-WORDS, GROUPS = 160, 96
-SYMBOLS = WORDS + GROUPS
-START = SYMBOLS
+# The most frequent words are classes of their own; the others have at most so many members.
+WORDS, MEMBERS = 128, 512
+# So many words at most are learned one by one, if they occur so often.
+LEARNED, LEAST = 1 << 16, 4
 # Counts of at most so many words are sent to every task; others are joined.
 SHARED = 1 << 19
 CONTEXT = 5
 WIDTH = 16
 BATCH = 2048
 NOISE = 64
+# Texts are handled in slices of so many bytes: each class should occur many times in one.
+SLICE = 1 << 21
 # Each round of training reads its part of the training documents, all rounds together every one.
 ROUNDS = 2
 RATE = 0.1
+INNER_RATE = 0.3
+INNER_STEP = 1 << 17
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,28 +85,43 @@ def count_words(training: DataFrame) -> DataFrame:
             [pa.array(words.astype(np.int64)), pa.array(endings), pa.array(counts)], ["word", "ending", "n"]
         )
 
-    counts = training.select("text").mapInArrow(count, "word long, ending long, n long")
+    counts = training.select("text").mapInArrow(task(count), "word long, ending long, n long")
     return counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the more frequent words, and the symbols of all."""
+    """Counts of the more frequent words, and the class and place of all."""
 
     words: np.ndarray  # hashes, sorted
     counts: np.ndarray
-    symbols: np.ndarray
-    of_ending: np.ndarray  # symbol of a word beyond these, by its ending
+    places: np.ndarray  # the word's own row of the model, or that of its class for rare words
+    of_ending: np.ndarray  # place of a word beyond these, by its ending
+    firsts: np.ndarray  # where the places of each class begin, and the end
+    place_tokens: np.ndarray
+    place_words: np.ndarray  # rare words that share the place; 0 for a word's own
     tokens: int
     distinct: int
-    symbol_tokens: np.ndarray
-    symbol_words: np.ndarray
+
+    @property
+    def is_shared(self) -> np.ndarray:
+        """Which places rare words share: the last of every class that has learned words."""
+        shared = np.zeros(self.firsts[-1], bool)
+        shared[self.of_ending] = True
+        return shared
+
+    @property
+    def classes(self) -> int:
+        return len(self.firsts) - 1
+
+    def class_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.firsts, places, "right") - 1
 
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols and counts; a count of -1 says that the word is not among these."""
+        """Places and counts; a count of -1 says that the word is not among these."""
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         here = self.words[at] == words
-        return np.where(here, self.symbols[at], self.of_ending[endings]), np.where(here, self.counts[at], -1)
+        return np.where(here, self.places[at], self.of_ending[endings]), np.where(here, self.counts[at], -1)
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -114,81 +136,150 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     words = top.column("word").to_numpy().astype(np.uint64)
     order = np.argsort(words)
     words, n, ending = words[order], top.column("n").to_numpy()[order], top.column("ending").to_numpy()[order]
-    own = np.lexsort((words, -n))[:WORDS]
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     totals, kinds = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
     at = by_ending.column("ending").to_numpy()
     totals[at], kinds[at] = by_ending.column("n").to_numpy(), by_ending.column("words").to_numpy()
     all_tokens, distinct = int(totals.sum()), int(kinds.sum())
-    np.subtract.at(totals, ending[own], n[own])
-    np.subtract.at(kinds, ending[own], 1)
-    of_ending = np.full(1 << 16, SYMBOLS - 1)
-    of_ending[np.argsort(-totals, kind="stable")[: GROUPS - 1]] = np.arange(WORDS, SYMBOLS - 1)
-    symbols = of_ending[ending]
-    symbols[own] = np.arange(len(own))
-    symbol_tokens = np.bincount(of_ending, totals, SYMBOLS)
-    symbol_words = np.bincount(of_ending, kinds, SYMBOLS)
-    symbol_tokens[: len(own)], symbol_words[: len(own)] = n[own], 1
-    return Vocabulary(words, n, symbols, of_ending, all_tokens, distinct, symbol_tokens, symbol_words)
+
+    frequent = np.lexsort((words, -n))
+    single, learned = frequent[:WORDS], frequent[WORDS : WORDS + LEARNED]
+    learned = learned[n[learned] >= LEAST]
+    learned = learned[np.lexsort((words[learned], ending[learned]))]
+    np.subtract.at(totals, ending[np.r_[single, learned]], n[np.r_[single, learned]])
+    np.subtract.at(kinds, ending[np.r_[single, learned]], 1)
+    # Classes of learned words, each with one more place for the rare words with such endings.
+    groups = max(1, -(-len(learned) // (MEMBERS - 1)))
+    cuts = np.linspace(0, len(learned), groups + 1).astype(np.int64)
+    firsts = np.r_[np.arange(len(single)), len(single) + cuts + np.arange(groups + 1)]
+    own_class = np.repeat(np.arange(groups), np.diff(cuts))
+    rare = firsts[len(single) + 1 :] - 1
+    of_ending = rare[np.minimum(np.searchsorted(ending[learned[cuts[1:-1]]], np.arange(1 << 16), "right"), groups - 1)]
+    places = of_ending[ending]
+    places[single] = np.arange(len(single))
+    places[learned] = len(single) + np.arange(len(learned)) + own_class
+    place_tokens = np.bincount(of_ending, totals, firsts[-1])
+    place_words = np.bincount(of_ending, kinds, firsts[-1])
+    place_tokens[places[single]], place_tokens[places[learned]] = n[single], n[learned]
+    return Vocabulary(words, n, places, of_ending, firsts, place_tokens, place_words, all_tokens, distinct)
 
 
 class Model:
-    """P(symbol | the CONTEXT symbols before) is proportional to exp(mean(inputs) . output + bias)."""
+    """P(class | the CONTEXT classes before) is proportional to exp(mean(inputs) . output + bias).
 
-    def __init__(self, frequency: np.ndarray) -> None:
+    So is P(place | its class and the same context), with a row of ``inner`` for every place.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
         draw = np.random.default_rng(1)
-        self.frequency = ((frequency + 1) / (frequency + 1).sum()).astype(np.float32)
-        self.inputs = draw.normal(0, 0.5, (SYMBOLS + 1, WIDTH)).astype(np.float32)
-        self.outputs = np.zeros((SYMBOLS, WIDTH), np.float32)
+        frequency = np.add.reduceat(vocabulary.place_tokens, vocabulary.firsts[:-1]) + 1
+        self.classes, self.firsts = vocabulary.classes, vocabulary.firsts
+        self.frequency = (frequency / frequency.sum()).astype(np.float32)
+        self.inputs = draw.normal(0, 0.5, (self.classes + 1, WIDTH)).astype(np.float32)
+        self.outputs = np.zeros((self.classes, WIDTH), np.float32)
         self.bias = np.log(self.frequency)
+        places = vocabulary.place_tokens + 0.5
+        self.inner = np.zeros((len(places), WIDTH), np.float32)
+        share = places / np.repeat(np.add.reduceat(places, self.firsts[:-1]), np.diff(self.firsts))
+        self.inner_noise = share.astype(np.float32)  # within each class
+        self.inner_bias = np.log(self.inner_noise)
 
     @property
     def parameters(self) -> list[np.ndarray]:
-        return [self.inputs, self.outputs, self.bias]
+        return [self.inputs, self.outputs, self.bias, self.inner, self.inner_bias]
 
-    def context(self, before: np.ndarray) -> np.ndarray:
-        return self.inputs[before].mean(1)
+    def copy(self) -> Model:
+        own = Model.__new__(Model)
+        own.__dict__.update(self.__dict__)
+        own.inputs, own.outputs, own.bias, own.inner, own.inner_bias = (p.copy() for p in self.parameters)
+        return own
 
-    def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        out = np.empty(len(symbols), np.float32)
-        for i in range(0, len(symbols), BATCH):
-            scores = self.context(before[i : i + BATCH]) @ self.outputs.T + self.bias
-            own = symbols[i : i + BATCH]
+    def context(self, before: np.ndarray) -> np.ndarray:
+        total = self.inputs[before[:, 0]]
+        for i in range(1, CONTEXT):
+            total += self.inputs[before[:, i]]
+        return total / CONTEXT
+
+    def runs(self, places: np.ndarray) -> Iterator[tuple[slice, int, int]]:
+        """Parts of the sorted ``places`` that lie in one class of several, with the class's places."""
+        edges = np.searchsorted(places, self.firsts)
+        for i in np.flatnonzero((np.diff(self.firsts) > 1) & (np.diff(edges) > 0)):
+            for at in range(edges[i], edges[i + 1], BATCH):
+                yield slice(at, min(at + BATCH, edges[i + 1])), self.firsts[i], self.firsts[i + 1]
+
+    def log_probabilities(self, before: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """log P of each place: that of its class, plus that of the place in it."""
+        context = self.context(before)
+        out = np.empty(len(classes), np.float32)
+        for i in range(0, len(classes), BATCH):
+            scores = context[i : i + BATCH] @ self.outputs.T + self.bias
+            own = classes[i : i + BATCH]
             out[i : i + BATCH] = scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
+        order = np.argsort(places, kind="stable")
+        context, places = context[order], places[order]
+        inside = np.zeros(len(places), np.float32)
+        for run, first, last in self.runs(places):
+            scores = context[run] @ self.inner[first:last].T + self.inner_bias[first:last]
+            inside[run] = scores[np.arange(len(scores)), places[run] - first] - np.log(np.exp(scores).sum(1))
+        out[order] += inside
         return out
 
     def train(self, before: np.ndarray, symbols: np.ndarray, squares: list[np.ndarray], draw: np.random.Generator) -> None:
-        """One step of noise-contrastive estimation, with step sizes by past gradients."""
+        """One step of noise-contrastive estimation for classes, with step sizes by past gradients."""
         rows = np.arange(len(symbols))
-        noise = draw.choice(SYMBOLS, NOISE, p=self.frequency / self.frequency.sum(dtype=np.float64))
+        noise = draw.choice(self.classes, NOISE, p=self.frequency / self.frequency.sum(dtype=np.float64))
         context = self.context(before)
         offset = np.log(NOISE * self.frequency)
         true = (context * self.outputs[symbols]).sum(1) + (self.bias - offset)[symbols]
         false = context @ self.outputs[noise].T + (self.bias - offset)[noise]
         # Gradient of the log-likelihood of telling data from noise, by score.
-        error = np.zeros((len(symbols), SYMBOLS), np.float32)
-        counted = np.zeros((NOISE, SYMBOLS), np.float32)
+        error = np.zeros((len(symbols), self.classes), np.float32)
+        counted = np.zeros((NOISE, self.classes), np.float32)
         counted[np.arange(NOISE), noise] = 1
         error -= (1 / (1 + np.exp(-false))) @ counted
         error[rows, symbols] += 1 / (1 + np.exp(true))
         back = error @ self.outputs / CONTEXT
-        used = np.zeros((len(symbols), SYMBOLS + 1), np.float32)
+        used = np.zeros((len(symbols), self.classes + 1), np.float32)
         for i in range(CONTEXT):
             used[rows, before[:, i]] += 1
         for value, square, step in zip(
-            self.parameters, squares, (used.T @ back, error.T @ context, error.sum(0)), strict=True
+            self.parameters[:3], squares, (used.T @ back, error.T @ context, error.sum(0)), strict=True
         ):
             step /= len(symbols)
             square += step * step
             value += RATE * step / np.sqrt(square + 1e-8)
 
+    def train_inner(self, before: np.ndarray, places: np.ndarray, squares: list[np.ndarray]) -> None:
+        """One such step for the places within their classes.
+
+        Every place of the class is noise, weighted by how often it would be drawn: a few draws
+        would miss most of the rarer words and weigh too much on the others.
+        """
+        order = np.argsort(places, kind="stable")
+        places, context = places[order], self.context(before[order])
+        drawn = NOISE * self.inner_noise
+        offset = self.inner_bias - np.log(drawn)
+        error = 1 / (1 + np.exp((context * self.inner[places]).sum(1) + offset[places]))
+        starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+        change = np.zeros((len(self.inner), WIDTH + 1), np.float32)
+        change[places[starts]] = np.add.reduceat(np.c_[context * error[:, None], error], starts)
+        change[self.firsts[:-1][np.diff(self.firsts) == 1]] = 0
+        for run, first, last in self.runs(places):
+            false = 1 / (1 + np.exp(-(context[run] @ self.inner[first:last].T + offset[first:last])))
+            false *= drawn[first:last]
+            change[first:last, :-1] -= false.T @ context[run]
+            change[first:last, -1] -= false.sum(0)
+        for value, square, step in zip((self.inner, self.inner_bias), squares, (change[:, :-1], change[:, -1]), strict=True):
+            square += step * step
+            value += INNER_RATE * step / np.sqrt(square + 1)
+
 
-def windows(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The CONTEXT symbols before each token; START where the text has not begun."""
+def windows(symbols: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
+    """The CONTEXT symbols before each token; ``start`` where the text has not begun."""
     place = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-    padded = np.r_[np.full(CONTEXT, START), symbols]
+    padded = np.r_[np.full(CONTEXT, start), symbols]
     return np.stack(
-        [np.where(place >= i, padded[CONTEXT - i : CONTEXT - i + len(symbols)], START) for i in range(1, CONTEXT + 1)], 1
+        [np.where(place >= i, padded[CONTEXT - i : CONTEXT - i + len(symbols)], start) for i in range(1, CONTEXT + 1)], 1
     )
 
 
@@ -200,7 +291,7 @@ def training_parts(training: DataFrame) -> list[DataFrame]:
 
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
     """Every task trains a copy on its documents; the copies' mean starts the next round."""
-    model = Model(vocabulary.symbol_tokens)
+    model = Model(vocabulary)
     context = training.sparkSession.sparkContext
     known = context.broadcast(vocabulary)
     schema = "n long, " + ", ".join(f"p{i} binary" for i in range(len(model.parameters)))
@@ -223,27 +314,29 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
         start = context.broadcast(model)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Model.__new__(Model)
-            own.frequency = start.value.frequency
-            own.inputs, own.outputs, own.bias = (p.copy() for p in start.value.parameters)
+            own = start.value.copy()
             squares = [np.zeros_like(p) for p in own.parameters]
             draw = np.random.default_rng(number)
             seen = 0
-            for rows in slices(batches):
+            for rows in slices(batches, size=SLICE):
                 words, endings, offsets = tokens(rows.column("text"))
-                symbols, _ = known.value.look_up(words, endings)
-                before = windows(symbols, offsets)
+                places, _ = known.value.look_up(words, endings)
+                symbols = known.value.class_of(places)
+                before = windows(symbols, offsets, own.classes)
                 order = draw.permutation(len(symbols))
                 for i in range(0, len(order), BATCH):
-                    own.train(before[order[i : i + BATCH]], symbols[order[i : i + BATCH]], squares, draw)
+                    own.train(before[order[i : i + BATCH]], symbols[order[i : i + BATCH]], squares[:3], draw)
+                for i in range(0, len(order), INNER_STEP):
+                    part = slice(i, i + INNER_STEP)
+                    own.train_inner(before[part], places[part], squares[3:])
                 seen += len(symbols)
             if seen:
                 yield pack(seen, own.parameters)
 
-        # Means of means, in a few tasks, so that the driver gets a few rows however many tasks train.
-        copies = part.mapInArrow(fit, schema).repartition(16).mapInArrow(mean, schema).toArrow()
-        for row in mean(iter(copies.to_batches())):
-            model.inputs, model.outputs, model.bias = (
+        # Means of means, in a few tasks, and then of these, so that the driver gets one row however many tasks train.
+        copies = part.mapInArrow(task(fit), schema).repartition(16).mapInArrow(task(mean), schema)
+        for row in copies.coalesce(1).mapInArrow(task(mean), schema).toArrow().to_batches():
+            model.inputs, model.outputs, model.bias, model.inner, model.inner_bias = (
                 np.frombuffer(row.column(i + 1)[0].as_py(), np.float32).reshape(p.shape)
                 for i, p in enumerate(model.parameters)
             )
@@ -272,20 +365,21 @@ def score_documents(documents: DataFrame, training: DataFrame) -> tuple[DataFram
     def score(rows: pa.RecordBatch) -> tuple[pa.Array, ...]:
         known, trained = shared.value
         words, endings, offsets = tokens(rows.column("text"))
-        symbols, n = known.look_up(words, endings)
+        places, n = known.look_up(words, endings)
+        classes = known.class_of(places)
         here = n >= 0
         # The count of a rare word comes later; until then only what it is divided by.
         share = np.where(here, np.log10(np.maximum(n, 0) + 0.5), 0.0)
         base = share - np.log10(known.tokens + 0.5 * (known.distinct + 1))
-        group = np.log10(known.symbol_tokens + 0.5 * (known.symbol_words + 1))
-        own = trained.log_probabilities(windows(symbols, offsets), symbols) / np.log(10)
-        own = own + np.where(symbols < WORDS, 0.0, share - group[symbols])
+        together = np.log10(known.place_tokens + 0.5 * (known.place_words + 1))
+        own = trained.log_probabilities(windows(classes, offsets, known.classes), classes, places) / np.log(10)
+        own = own + np.where(known.is_shared[places], share - together[places], 0.0)
         rare_offsets = np.r_[0, np.cumsum(~here)][offsets]
         rare = pa.ListArray.from_arrays(pa.array(rare_offsets, pa.int32()), pa.array(words[~here].astype(np.int64)))
         sums = [np.add.reduceat(x, offsets[:-1]) for x in (here.astype(np.int64), base, own)]
         return pa.array(np.diff(offsets)), *map(pa.array, sums), rare
 
-    scored, found = annotate(documents, fields, score)
+    scored, found = annotate(documents, fields, score, slice_bytes=SLICE)
     others = [c for c in documents.columns if c != "text"]
     rows = stored(
         scored.select(F.struct(*others).alias("row"), f"{found}.*").withColumn("number", F.monotonically_increasing_id())

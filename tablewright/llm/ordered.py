@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+from tablewright.llm.workers import task
+
 
 def together(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """The rows of each ``key`` in one partition, one after another, sorted by ``order``.
@@ -58,4 +60,4 @@ def digest_groups(rows: DataFrame, key: str, parts: list[str]) -> DataFrame:
         kinds = [None, pa.int64(), *[k for _ in parts for k in (pa.string(), pa.int64())]]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return rows.select(key, *parts).mapInArrow(run, schema)
+    return rows.select(key, *parts).mapInArrow(task(run), schema)

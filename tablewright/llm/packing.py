@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.llm.workers import task
+
 
 class OpenSequences:
     """The open sequences of one task by the room they have left."""
@@ -69,7 +71,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             )
 
     dealt = pieces.repartition(F.xxhash64("doc_id", "piece"))
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(run, schema)
+    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(task(run), schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import key_marks
 from tablewright.llm.frames import annotate, numbered, stored
 from tablewright.llm.text_arrays import flat_bytes, mix, prefix_sums, slices
+from tablewright.llm.workers import group_task, task
 
 THRESHOLD = 100
 ANCHOR = 69
@@ -207,14 +208,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         keys = (np.r_[r.key, r.key[r.loops]] for r in runs)
         return key_marks.pack_keys(((k, None) for k in keys), bits)
 
-    packed = documents.mapInArrow(first_digits, key_marks.PACKED)
+    packed = documents.mapInArrow(task(first_digits), key_marks.PACKED)
     shared = spark.sparkContext.broadcast(key_marks.repeated_keys(packed, bits, tagged=False))
 
     def run_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (Runs(rows) for rows in slices(batches, size=SLICE))
         return _sent((r.records(key_marks.is_marked(shared.value, r.key)) for r in runs), bits)
 
-    whole = stored(documents.mapInArrow(run_records, key_marks.PACKED).groupBy("bucket").applyInArrow(_settle(bits), SPANS))
+    whole = stored(documents.mapInArrow(task(run_records), key_marks.PACKED).groupBy("bucket").applyInArrow(group_task(_settle(bits)), SPANS))
     places = spark.sparkContext.broadcast(key_marks.collect_marks(whole.where("marks is not null"), bits))
 
     def window_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +231,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
         return _sent(parts(), bits)
 
-    single = documents.mapInArrow(window_records, key_marks.PACKED).groupBy("bucket").applyInArrow(_settle(bits), SPANS)
+    single = documents.mapInArrow(task(window_records), key_marks.PACKED).groupBy("bucket").applyInArrow(group_task(_settle(bits)), SPANS)
     return whole.union(single).where("row is not null").select("row", "first", "last")
 
 

@@ -13,7 +13,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import stored
+from tablewright.llm.frames import free_name, numbered, stored
 
 HASH_BITS = 64
 
@@ -23,8 +23,8 @@ def _prefix(depth: int) -> Column:
     return F.substring(F.lpad(F.bin("hash"), HASH_BITS, "0"), 1, depth)
 
 
-def assign_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
-    """For every row: ``doc_id, n_bytes, shard, shard_bytes``.
+def assign_shards(documents: DataFrame, limit_bytes: int, key: str = "doc_id") -> DataFrame:
+    """For every row: ``key`` (its id), ``n_bytes``, ``shard`` and ``shard_bytes``.
 
     ``n_bytes`` is the text's size in UTF-8 (0 for null), ``shard`` the shard's bits and
     ``shard_bytes`` the sum over its rows, at most ``limit_bytes``. Rows that agree in id and
@@ -33,9 +33,9 @@ def assign_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
     """
     rows = stored(
         documents.select(
-            "doc_id",
+            key,
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-            F.xxhash64("doc_id", "text").alias("hash"),
+            F.xxhash64(key, "text").alias("hash"),
         )
     )
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
@@ -49,15 +49,21 @@ def assign_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
             )
         )
         over = (F.col("shard_bytes") > limit_bytes) & F.col("can_split")
-        placed.append(rows.join(shards.where(~over), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes"))
+        placed.append(rows.join(shards.where(~over), "shard").select(key, "n_bytes", "shard", "shard_bytes"))
         split = shards.where(over)
         if split.isEmpty():
             return reduce(DataFrame.unionAll, placed)
-        rows = stored(rows.join(split, "shard", "left_semi").select("doc_id", "n_bytes", "hash"))
+        rows = stored(rows.join(split, "shard", "left_semi").select(key, "n_bytes", "hash"))
         depth += 1
 
 
-def write_shards(documents: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write every shard's documents as one Parquet file in a folder of its own."""
-    ids = shards.select("doc_id", "shard").distinct()
-    documents.join(ids, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(documents: DataFrame, limit_bytes: int, path: str) -> None:
+    """Write the documents in shards of at most ``limit_bytes`` of text, each in a folder of its own.
+
+    Every row is written once, whatever its id. The folders are named by a column ``shard``, with
+    underscores in front if the documents have one of that name.
+    """
+    number, folder = free_name(documents, "number"), free_name(documents, "shard")
+    rows = numbered(documents, number)
+    shards = assign_shards(rows, limit_bytes, number).select(number, F.col("shard").alias(folder))
+    rows.join(shards, number).drop(number).repartition(folder).write.partitionBy(folder).parquet(path)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes; a longer text is a slice alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15

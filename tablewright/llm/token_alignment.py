@@ -12,9 +12,9 @@ pairs are counted where texts are read; all others are joined, so that every lin
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,30 +23,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from tablewright.llm.frames import annotate, free_name, stored
-from tablewright.llm.tokens import UNIT, TokenEncoder, splits_at_words
+from tablewright.llm.tokens import splits_at_words
+from tablewright.llm.workers import kept_by_worker, task
 
 # Counts of at most so many pairs of ids are sent to every task; others are joined.
 SHARED = 1 << 20
+# How byte-level tokenizers part texts before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer texts take the slower way, which has no limit for a run of white space.
+LONG = 1 << 18
 # A task sends counts on when it has so many links.
 HELD = 1 << 22
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
 
-class ByteTokens(TokenEncoder):
+class ByteTokens:
     """Ids of a byte-level tokenizer. Special strings inside texts are plain text."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        super().__init__(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.cut = splits_at_words(tokenizer_json)
+        model = json.loads(tokenizer_json)["model"]
+        vocabulary = model["vocab"]
         value = _byte_values()
-        entries = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
-        self.bytes = [bytes(value.get(c, 0xFF) for c in entry) for entry in entries]
-
-    def units(self, text: str) -> list[str | bytes]:
-        return UNIT.findall(text) if self.cut else [text]
+        self.bytes = [b"\xff"] * (max(vocabulary.values()) + 1)
+        for entry, number in vocabulary.items():
+            if all(c in value for c in entry):
+                self.bytes[number] = bytes(map(value.__getitem__, entry))
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.encode_special_tokens = True
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.ranked = None
+        # Where ids are in the order of merges, they say all that merging needs.
+        if splits_at_words(tokenizer_json) and merged == sorted(merged):
+            learned = {*merged, *(i for i, x in enumerate(self.bytes) if len(x) == 1)}
+            ranks = {self.bytes[i]: i for i in sorted(learned)}
+            self.ranked = Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.ranked is None or len(text) > LONG:
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.ranked.encode_to_numpy(text, disallowed_special=())
 
 
 def _byte_values() -> dict[str, int]:
@@ -78,16 +99,14 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a and their offsets by text, then those of b; none where the tokens' bytes differ from the text's."""
-        a, a_offsets = self.a.encode([" " + t if t else "" for t in texts])
-        b = self.b.encode(texts, num_threads=1)
         kept_a, kept_b = [], []
-        for i, text in enumerate(texts):
-            own = a[a_offsets[i] : a_offsets[i + 1]]
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            a = self.a.encode(" " + text)
             data = b" " + text.encode()
-            whole = b"".join(map(self.a.bytes.__getitem__, own.tolist())) == data
-            same = bool(text) and whole and b"".join(map(self.b_bytes.__getitem__, b[i])) == data
-            kept_a.append(own if same else own[:0])
-            kept_b.append(np.array(b[i] if same else [], np.int64))
+            whole = b"".join(map(self.a.bytes.__getitem__, a.tolist())) == data
+            same = bool(text) and whole and b"".join(map(self.b_bytes.__getitem__, b)) == data
+            kept_a.append(a if same else a[:0])
+            kept_b.append(np.array(b if same else [], np.int64))
         return *_flat(kept_a), *_flat(kept_b)
 
 
@@ -126,7 +145,8 @@ def align(aligner: Aligner, texts: list[str]) -> tuple[pa.Array, ...]:
     groups = np.r_[0, np.cumsum(is_last)][b_offsets]
 
     # Each stretch between two ends, of either kind, is where one token of a meets one of b.
-    cuts = np.union1d(a_ends, b_ends)
+    cuts = np.sort(np.r_[a_ends, b_ends], kind="stable")
+    cuts = cuts[np.r_[True, cuts[1:] != cuts[:-1]]]
     links = (a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]).astype("<i8")
     text_ends = np.r_[0, b_ends][b_offsets[1:]]
     link_offsets = np.r_[0, np.searchsorted(cuts, text_ends, "right")]
@@ -155,7 +175,7 @@ def align(aligner: Aligner, texts: list[str]) -> tuple[pa.Array, ...]:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _aligner(tokenizer_json: str, pieces: bytes) -> Aligner:
     return Aligner(tokenizer_json, pieces)
 
@@ -171,9 +191,11 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) ->
     """
     files = Path(byte_tokenizer).read_text(encoding="utf-8"), Path(piece_model).read_bytes()
     shared = documents.sparkSession.sparkContext.broadcast(files)
-    return annotate(
-        documents, FIELDS, lambda rows: align(_aligner(*shared.value), pc.fill_null(rows.column("text"), "").to_pylist())
-    )
+
+    def run(rows: pa.RecordBatch) -> tuple[pa.Array, ...]:
+        return align(_aligner(*shared.value), pc.fill_null(rows.column("text"), "").to_pylist())
+
+    return annotate(documents, FIELDS, run, uses=_aligner)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -195,7 +217,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
         if size:
             yield total(held)
 
-    counts = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("links").mapInArrow(task(count), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     b = F.col("pair").bitwiseAND(0xFFFFFFFF)
     counts = stored(counts.withColumn("b", b))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -21,6 +20,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.frames import annotate
 from tablewright.llm.text_arrays import slices
+from tablewright.llm.workers import kept_by_worker, task
 
 # Unicode's white space, as in the splitting pattern of byte-level vocabularies.
 WHITE = "\t-\r \x85\xa0  -     　"
@@ -28,6 +28,8 @@ WHITE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 # A worker forgets its units when it has so many.
 REMEMBERED = 1_500_000
+# Units that repeat within a slice are merged once.
+LARGE_SLICE = 1 << 21
 
 
 def _added(tokenizer: Tokenizer) -> re.Pattern | None:
@@ -82,7 +84,7 @@ class TokenCounter:
         return [self.merge([t])[0] if w else sum(map(get, u)) for t, w, u in zip(texts, whole, units, strict=True)]
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _counter(tokenizer_json: str, single: tuple[str, ...] | None) -> TokenCounter:
     return TokenCounter(tokenizer_json, single)
 
@@ -102,7 +104,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> tuple[DataFrame,
         texts = pc.fill_null(rows.column("text"), "")
         return pc.binary_length(texts), pa.array(_counter(*shared.value).count(texts.to_pylist()), pa.int64())
 
-    return annotate(documents, "n_bytes long, n_tokens long", count)
+    return annotate(documents, "n_bytes long, n_tokens long", count, slice_bytes=LARGE_SLICE, uses=_counter)
 
 
 class TokenEncoder:
@@ -150,7 +152,7 @@ class TokenEncoder:
         return ids, np.r_[0, ends][np.r_[0, np.cumsum([len(u) for u in units])]]
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _encoder(tokenizer_json: str) -> TokenEncoder:
     return TokenEncoder(tokenizer_json)
 
@@ -166,7 +168,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length:
     shared = documents.sparkSession.sparkContext.broadcast(source)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, size=LARGE_SLICE):
             ids, offsets = _encoder(shared.value).encode(pc.fill_null(rows.column("text"), "").to_pylist())
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))
@@ -190,5 +192,5 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, piece int, start long, length long, ids binary"
+        task(encode, _encoder), f"doc_id {kind}, piece int, start long, length long, ids binary"
     )

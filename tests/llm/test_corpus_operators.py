@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tablewright.llm import (
@@ -80,6 +83,14 @@ def test_exact_duplicates(documents, texts, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_though_rows_repeat(spark):
+    # Made-up rows: whole copies of a row, with an id and without.
+    rows = [(3, "a"), (3, "a"), (5, "a"), (None, "b"), (None, "b"), (4, "c")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["keep_id"] or 0, r["group_size"]) for r in found if r["kept"]) == [(0, 2), (3, 3), (4, 1)]
+    assert len(found) == len(rows)
+
+
 @pytest.mark.parametrize(("block", "few"), [(4, 1), (4, 2), (2048, 32)])
 def test_near_duplicates(documents, texts, nothing, monkeypatch, block, few):
     monkeypatch.setattr(jaccard_join, "FEW", few)
@@ -244,6 +255,8 @@ def test_language(spark, documents, nothing):
     assert kept.count() == documents.where("text rlike '[a-zA-Z]'").count()
     unlearned, found = language.predict_language(labelled, language.fit_language_model(nothing))
     assert unlearned.where(f"{found}.lang_pred != 'und'").count() == 0
+    kept = language.keep_identified(documents, language.fit_language_model(nothing))
+    assert kept.count() == documents.where("text rlike '[a-zA-Z]'").count()
 
 
 def test_language_model(spark, documents, texts, nothing):
@@ -259,6 +272,43 @@ def test_language_model(spark, documents, texts, nothing):
     assert {i: r["n_tokens"] for i, r in scored.items()} == {i: len((t or "").encode().split()) + 1 for i, t in texts.items()}
 
 
+def test_probabilities_of_all_words_add_up_to_one(documents, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "MEMBERS", 8)
+    monkeypatch.setattr(language_model, "WORDS", 5)
+    monkeypatch.setattr(language_model, "LEAST", 2)
+    vocabulary = language_model.read_vocabulary(language_model.count_words(documents).cache())
+    model = language_model.Model(vocabulary)
+    draw = np.random.default_rng(2)
+    for value in model.parameters:
+        value += draw.normal(0, 1, value.shape)
+    places = np.arange(vocabulary.firsts[-1])
+    before = np.tile(draw.integers(0, model.classes + 1, language_model.CONTEXT), (len(places), 1))
+    assert model.classes > 6 and vocabulary.place_tokens.sum() == vocabulary.tokens
+    total = np.exp(model.log_probabilities(before, vocabulary.class_of(places), places)).sum()
+    assert abs(total - 1) < 1e-4
+    # Words that share a place have its probability by their counts, with one unknown word.
+    shared = np.flatnonzero(vocabulary.is_shared)
+    of_rare = np.isin(vocabulary.places, shared)
+    share = np.bincount(vocabulary.places[of_rare], vocabulary.counts[of_rare] + 0.5, len(places))[shared] + 0.5
+    assert np.allclose(share, vocabulary.place_tokens[shared] + 0.5 * (vocabulary.place_words[shared] + 1))
+
+
+def test_base_scores_follow_word_counts(documents, texts):
+    training = documents.where("doc_id % 2 = 0")
+
+    def words(text):
+        return [w.lower() for w in (text or "").encode().split()] + [None]
+
+    counts = Counter(w for i, t in texts.items() if i % 2 == 0 for w in words(t))
+    total = sum(counts.values())
+    scores, train_tokens = language_model.score_documents(documents, training)
+    assert train_tokens == total
+    for i, row in by_id(scores).items():
+        own = words(texts[i])
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
+        assert row["n_known"] == sum(w in counts for w in own) and abs(row["base_score"] - base) < 1e-6 * len(own) + 1e-6
+
+
 def test_language_model_reads_every_training_document(documents, texts):
     read = [r["text"] for part in language_model.training_parts(documents) for r in part.collect()]
     assert sorted(t or "" for t in read) == sorted(t or "" for t in texts.values())
@@ -273,12 +323,17 @@ def test_shards(documents, texts, nothing, tmp_path):
         sizes.setdefault(row["shard"], []).append(row["n_bytes"])
     assert all(sum(x) <= 4000 or max(x) > 4000 for x in sizes.values())
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
-    sharding.write_shards(documents, shards, str(tmp_path / "shards"))
-    assert documents.sparkSession.read.parquet(str(tmp_path / "shards")).count() == len(texts)
+    written = str(tmp_path / "shards")
+    # Made-up rows: no id, an id shared by two texts, and a column with the name of the folders.
+    rows = documents.selectExpr("if(doc_id < 4, null, doc_id div 2) doc_id", "text", "found shard")
+    sharding.write_shards(rows, 4000, written)
+    read = documents.sparkSession.read.parquet(written)
+    assert read.select(*rows.columns).exceptAll(rows).count() == 0 and read.count() == len(texts)
+    assert read.selectExpr("_shard", "octet_length(text) n").groupBy("_shard").agg({"n": "sum", "*": "count"}).where(
+        "`sum(n)` > 4000 and `count(1)` > 1"
+    ).isEmpty()
     assert sharding.assign_shards(nothing, 4000).count() == 0
 
 
 def test_mix_is_a_bijection_on_small_numbers():
-    import numpy as np
-
     assert len(np.unique(mix(np.arange(100_000, dtype=np.uint64)))) == 100_000
