@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tablewright.plans import catalog, lyrics, models, text_files
+from tablewright.plans import catalog, events, lyrics, models, text_files
 
-MODULES = (catalog, lyrics, text_files, models)
+MODULES = (catalog, events, lyrics, text_files, models)
 
 
 def jobs() -> dict:

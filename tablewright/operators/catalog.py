@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.catalog import normalize_language, utc_date, utc_month
-from tablewright.functions.parsing import finite, finite_value, is_missing, lenient_int, parse_number
+from tablewright.functions.parsing import finite, finite_value, is_missing, lenient_int, parse_number, star_value
 from tablewright.operators.components import connected_components
 
 # Catalog columns the rating report does not use.
@@ -503,3 +503,21 @@ def approx_rating_quantiles(books: DataFrame, ratings: DataFrame, accuracy: int
         .select("language_code", "n_valid",
                 F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
     )
+
+
+def rating_periods(ratings: DataFrame) -> DataFrame:
+    """The periods during which a user's rating of a book stood: ``stars``, ``valid_from``, ``valid_to``.
+
+    A 1-5 star value holds until the same user's next one for the book; of several at one moment
+    the highest holds. Values that follow each other unchanged are one period. ``valid_to`` is
+    excluded, and null for the period that still stands.
+    """
+    used = ratings.where(F.col("book_id").isNotNull()).select(
+        "user_id", "book_id", "rated_at", star_value("rating").cast("int").alias("stars")
+    )
+    moments = used.where("stars is not null").groupBy("user_id", "book_id", "rated_at").agg(F.max("stars").alias("stars"))
+    in_order = Window.partitionBy("user_id", "book_id").orderBy("rated_at")
+    changes = moments.withColumn("before", F.lag("stars").over(in_order)).where("before is null or before != stars")
+    return changes.select(
+        "user_id", "book_id", "stars", F.col("rated_at").alias("valid_from"), F.lead("rated_at").over(in_order).alias("valid_to")
+    )

@@ -283,3 +283,8 @@ def stratified_rating_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def unit_square_draws(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with two independent uniform draws x and y."""
     return sampling.uniform_draws(_ratings(spark, base_dir))
+
+
+def rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users' changing ratings of a book as periods, to read what stood at any moment."""
+    return cat.rating_periods(_ratings(spark, base_dir))

@@ -7,6 +7,8 @@ value, ...) or a folder of raw text files read with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.text import split_drop_trailing, split_keep_trailing
@@ -157,3 +159,22 @@ __all__ = [
     "word_count_lines",
     "word_count_per_file",
 ]
+
+
+def save_positional_index(lines: DataFrame, dst: str) -> DataFrame:
+    """Save where every word stands as the newest version of ``dst``, sorted by word; read back.
+
+    A search for a few words reads the parts of the files that hold them.
+    """
+    index = words.positional_index(lines).repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id")
+    publish(index, dst)
+    return read_published(lines.sparkSession, dst)
+
+
+def phrase_search(
+    spark: SparkSession, base_dir: str, phrases: Sequence[str] = ("in the", "you know", "my heart", "I love you", "the the")
+) -> DataFrame:
+    """The lines of the landed files that contain given phrases, from a saved index."""
+    lines = read_table(spark, base_dir, "text_lines")
+    index = save_positional_index(lines, output_path(spark, "phrase_search", fresh=True))
+    return words.find_phrases(index, list(phrases))
