@@ -56,9 +56,10 @@ def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_documents(spark, base_dir))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
+def pack_documents(documents: DataFrame, remembered: int = tokens.REMEMBERED) -> DataFrame:
     """Token pieces of these documents, with a checksum of their ids, in sequences."""
-    pieces = tokens.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    file = tokenizer_file("word_bpe_49k.json")
+    pieces = tokens.token_pieces(documents, file, END_OF_DOCUMENT, SEQUENCE_TOKENS, remembered)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS)
 

@@ -28,6 +28,8 @@ WHITE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 # A worker forgets its units when it has so many.
 REMEMBERED = 1_500_000
+# The library's results are much larger than the ids in them, so few are held at a time.
+TOGETHER = 4096
 # Units that repeat within a slice are merged once.
 LARGE_SLICE = 1 << 21
 
@@ -110,7 +112,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> tuple[DataFrame,
 class TokenEncoder:
     """Token ids of texts, for tokenizers to which white space only parts words."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -130,15 +133,17 @@ class TokenEncoder:
 
     def learn(self, units: list[str | bytes]) -> None:
         """Remember the ids of new units, all in one array."""
-        texts = [u if isinstance(u, str) else u.decode() for u in units]
-        made = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        made = []
+        for at in range(0, len(units), TOGETHER):
+            texts = [u if isinstance(u, str) else u.decode() for u in units[at : at + TOGETHER]]
+            made += [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.number.update(zip(units, range(len(self.number), len(self.number) + len(units)), strict=True))
         self.lengths = np.r_[self.lengths, np.fromiter(map(len, made), np.int64, len(made))]
         self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(made), np.uint32)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's."""
-        if len(self.number) > REMEMBERED:
+        if len(self.number) > self.remembered:
             self.forget()
         units = [self.units(t) for t in texts]
         self.learn(list(set(chain.from_iterable(units)).difference(self.number)))
@@ -153,23 +158,26 @@ class TokenEncoder:
 
 
 @kept_by_worker
-def _encoder(tokenizer_json: str) -> TokenEncoder:
-    return TokenEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str, remembered: int) -> TokenEncoder:
+    return TokenEncoder(tokenizer_json, remembered)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, length: int, remembered: int = REMEMBERED
+) -> DataFrame:
     """Token ids of every document, ``end_id`` last, cut into pieces of at most ``length``.
 
     One row for each piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A document that fits is
-    one piece. Null and empty texts have ``end_id`` alone.
+    one piece. Null and empty texts have ``end_id`` alone. A worker remembers the ids of
+    ``remembered`` units, which saves time and takes about 150 bytes for each.
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(source)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, size=LARGE_SLICE):
-            ids, offsets = _encoder(shared.value).encode(pc.fill_null(rows.column("text"), "").to_pylist())
+            ids, offsets = _encoder(shared.value, remembered).encode(pc.fill_null(rows.column("text"), "").to_pylist())
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))
             pieces = -(-np.diff(offsets) // length)
