@@ -35,8 +35,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's token pieces in training sequences."""
-    return queries.pack_documents(docs)
+    """The place of every document's token pieces in training sequences.
+
+    Executors have less memory to spare here than in a job of its own, so workers remember fewer units.
+    """
+    return queries.pack_documents(docs, remembered=200_000)
 
 
 STAGES = [
