@@ -335,7 +335,7 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> Model:
 
         # Means of means, in a few tasks, and then of these, so that the driver gets one row however many tasks train.
         copies = part.mapInArrow(task(fit), schema).repartition(16).mapInArrow(task(mean), schema)
-        for row in copies.coalesce(1).mapInArrow(task(mean), schema).toArrow().to_batches():
+        for row in copies.repartition(1).mapInArrow(task(mean), schema).toArrow().to_batches():
             model.inputs, model.outputs, model.bias, model.inner, model.inner_bias = (
                 np.frombuffer(row.column(i + 1)[0].as_py(), np.float32).reshape(p.shape)
                 for i, p in enumerate(model.parameters)

@@ -9,7 +9,9 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 
 _CACHES: list[Callable] = []
@@ -22,6 +24,19 @@ def kept_by_worker(make: Callable) -> Callable:
     return cached
 
 
+@lru_cache(maxsize=1)
+def use_one_core() -> None:
+    """Keep numpy's matrix products to the one core that a task has, if its library can be told so.
+
+    More threads would take the cores of other tasks, and mostly wait for each other.
+    """
+    for path in Path(np.__file__).parent.parent.glob("numpy.libs/*openblas*"):
+        library = ctypes.CDLL(str(path))
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads"):
+            if hasattr(library, name):
+                getattr(library, name)(1)
+
+
 def give_back() -> None:
     """Return free memory to the system, where the C library can."""
     pa.default_memory_pool().release_unused()
@@ -39,6 +54,7 @@ def task(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_one_core()
         for cached in _CACHES:
             if cached is not uses:
                 cached.cache_clear()
