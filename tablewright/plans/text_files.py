@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.text import split_drop_trailing, split_keep_trailing
 from tablewright.operators import words
@@ -143,8 +144,42 @@ def copy_dataset(
     return read_published(spark, dst, store=dst_store)
 
 
+def compact_dataset(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    file_bytes: int = 128 << 20,
+    schema: str | None = None,
+    store: StoreSettings | None = None,
+) -> DataFrame:
+    """Write the rows of a Parquet dataset anew, in files of about ``file_bytes``; they are read back.
+
+    The number of files follows from the data, not from the files that held them: rows are measured as
+    text, and how well they compress on about one file's worth of them, chosen by hash, which is stored
+    beside other job outputs. The result is published as the newest version of ``dst``, so that readers see
+    all of it or none. ``src`` stays as it is.
+    """
+    rows = read_parquet(spark, src, schema=schema, store=store)
+    as_text = F.to_json(F.struct("*"))
+    text_bytes = F.sum(F.octet_length(as_text))
+    size = rows.agg(text_bytes).first()[0] or 0
+    files = 1
+    if size > file_bytes:
+        slots = 1_000_000
+        chosen = F.pmod(F.xxhash64(as_text), F.lit(slots)) < F.lit(max(1, file_bytes * slots // size))
+        trial = output_path(spark, "compaction_trial", fresh=True)
+        rows.where(chosen).repartition(1).write.parquet(trial)
+        stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(trial).agg(F.sum("length"))
+        tried = spark.read.parquet(trial).agg(text_bytes).first()[0]
+        packed = stored.first()[0] / tried if tried else 1.0
+        files = max(1, round(size * packed / file_bytes))
+    publish(rows.repartition(files), dst, store=store)
+    return read_published(spark, dst, store=store)
+
+
 __all__ = [
     "approx_top_words",
+    "compact_dataset",
     "copy_dataset",
     "file_line_stats",
     "file_word_count",

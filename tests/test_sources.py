@@ -222,3 +222,22 @@ def test_a_long_commit_log_is_read_from_few_files(spark, tmp_path, monkeypatch):
     late.mkdir()
     (late / "part-0.json").write_text(json.dumps({"key": 99, "attempt": "00000000000000000001-late", "batch": None}))
     assert commits.committed(spark, root)[99] == "00000000000000000001-late"
+
+
+def test_compaction_depends_on_the_data_alone(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 7 = 0, null, sha2(cast(id as string), 256)) as value")
+    rows.repartition(40).write.parquet(f"{tmp_path}/many")
+    rows.repartition(3).write.parquet(f"{tmp_path}/few")
+    few = text_files.compact_dataset(spark, f"{tmp_path}/many", f"{tmp_path}/a", file_bytes=200_000)
+    again = text_files.compact_dataset(spark, f"{tmp_path}/few", f"{tmp_path}/b", file_bytes=200_000)
+    assert rows_multiset(few.collect()) == rows_multiset(rows.collect()) == rows_multiset(again.collect())
+    sizes = [os.path.getsize(path.removeprefix("file://")) for path in few.inputFiles()]
+    assert len(sizes) == len(again.inputFiles()) > 3
+    assert all(100_000 < size < 400_000 for size in sizes)
+    one = text_files.compact_dataset(spark, f"{tmp_path}/many", f"{tmp_path}/a")
+    assert len(one.inputFiles()) == 1 and one.count() == 20_000
+
+
+def test_compaction_of_no_rows(spark, tmp_path):
+    spark.range(0).write.parquet(f"{tmp_path}/none")
+    assert text_files.compact_dataset(spark, f"{tmp_path}/none", f"{tmp_path}/out").collect() == []
