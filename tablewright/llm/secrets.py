@@ -1,9 +1,10 @@
 """Secrets in texts: fixed patterns, and character models for those without one.
 
 Everything is a DataFrame expression. Patterns find assigned passwords and tokens, access
-keys and long hexadecimal numbers. Two Markov models of characters, one learned from the
-values found by the patterns and one from the other long words of the corpus, then tell
-which of those words look like random strings.
+keys and long hexadecimal numbers. Markov models of characters then tell which of the other long
+words look like random strings: one model of ordinary words, learned from all those words, against
+one of random strings for each alphabet, learned from the values that the patterns found. Case is
+ignored, since few words would show how upper-case letters follow each other.
 """
 
 from __future__ import annotations
@@ -31,7 +32,14 @@ PATTERNS = (
 RANDOM = "random"
 WORD = r"[A-Za-z0-9+/_=-]{16,}"
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
-SYMBOLS = 128
+# Characters of values and long words, in lower case, lie from "+" to "z". So many of them can occur.
+FIRST, SYMBOLS, USED = ord("+"), 80, 42
+# Alphabets of random strings, narrowest first, with their sizes. A word is held against the first that
+# covers it. Plain numbers are never taken for secrets.
+ALPHABETS = ((r"^[0-9a-f]+$", 16), (r"^[a-z]+$", 26), (r"^[0-9a-z]+$", 36), (r"", USED))
+NUMBER = r"^[0-9]+$"
+# Weight of even chances in every model, in characters seen. It keeps a rare word from looking ordinary by itself.
+EVEN = 100.0
 
 
 def located(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
@@ -78,49 +86,61 @@ def _pairs(value: Column) -> Column:
     """Numbers of the pairs of neighbouring characters, from 1."""
 
     def code(i: Column) -> Column:
-        return F.ascii(F.substring(value, i, 1))
+        return F.ascii(F.substring(F.lower(value), i, 1)) - FIRST
 
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * SYMBOLS + code(i + 1) + 1)
 
 
-def fit_character_models(scanned: DataFrame) -> list[float] | None:
-    """log P(next | character) of random strings less that of ordinary words, by pair.
+def _alphabet(value: Column) -> Column:
+    """The place of a word's alphabet in ``ALPHABETS``."""
+    chosen = F.lit(len(ALPHABETS) - 1)
+    for place in reversed(range(len(ALPHABETS) - 1)):
+        chosen = F.when(F.lower(value).rlike(ALPHABETS[place][0]), place).otherwise(chosen)
+    return chosen
 
-    Learned from all values that patterns found and all other long words. None without such
-    values: then there is nothing to learn from.
+
+def fit_character_models(scanned: DataFrame) -> list[float]:
+    """log P(next | character) of random strings less that of ordinary words, by alphabet and pair.
+
+    Learned from all values that patterns found and all other long words. An alphabet without such
+    values has even chances, as do ordinary words where there are none.
     """
-    samples = scanned.select(F.explode("base.value").alias("value"), F.lit(1).alias("random")).union(
-        scanned.select(F.explode("words.value"), F.lit(0))
-    )
-    pairs = samples.select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
-    counts: list[list[float]] = [[0.0] * (SYMBOLS * SYMBOLS) for _ in range(2)]
-    for row in pairs.groupBy("random", "pair").count().collect():  # one row for each pair at most
-        counts[row["random"]][row["pair"] - 1] = row["count"]
-    if not any(counts[1]):
-        return None
-    logs = []
-    for model in counts:
-        rows = [model[i : i + SYMBOLS] for i in range(0, len(model), SYMBOLS)]
-        logs.append([math.log((n + 0.5) / (sum(row) + 0.5 * SYMBOLS)) for row in rows for n in row])
-    return [a - b for a, b in zip(logs[1], logs[0], strict=True)]
-
-
-def find_secrets(documents: DataFrame, least_ratio: float = 0.5) -> DataFrame:
+    ordinary = len(ALPHABETS)
+    samples = scanned.select(F.explode("base.value").alias("value")).withColumn("model", _alphabet(F.col("value")))
+    samples = samples.union(scanned.select(F.explode("words.value"), F.lit(ordinary)))
+    pairs = samples.select("model", F.explode(_pairs(F.col("value"))).alias("pair"))
+    counts = [[[0.0] * SYMBOLS for _ in range(SYMBOLS)] for _ in range(ordinary + 1)]
+    for row in pairs.groupBy("model", "pair").count().collect():  # one row for each pair of a model at most
+        first, second = divmod(row["pair"] - 1, SYMBOLS)
+        counts[row["model"]][first][second] = row["count"]
+
+    def logs(model: list[list[float]], weight: float, choices: int) -> list[float]:
+        return [math.log((n + weight / choices) / (sum(row) + weight)) for row in model for n in row]
+
+    usual = logs(counts[ordinary], EVEN, USED)
+    return [
+        a - b
+        for model, (_, size) in zip(counts, ALPHABETS, strict=False)
+        for a, b in zip(logs(model, EVEN, size), usual, strict=True)
+    ]
+
+
+def find_secrets(documents: DataFrame, least_ratio: float = 10.0) -> DataFrame:
     """For every row: ``doc_id``, ``base`` spans of the patterns and all ``spans``.
 
     A span has ``start``, ``rank`` (of its kind), ``end`` (exclusive; both in characters) and
-    ``value``. A long word is added when its log-likelihood ratio is over ``least_ratio`` for
-    each pair of characters on average. Null and empty texts have no spans.
+    ``value``. A long word is added when the logarithm of its likelihood ratio, random string to
+    ordinary word, is over ``least_ratio``. Null and empty texts have no spans.
     """
     scanned = stored(_scan(documents))
     ratios = fit_character_models(scanned)
-    if ratios is None:
-        return scanned.select("doc_id", "base", F.col("base").alias("spans"))
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<float>")
 
     def looks_random(word: Column) -> Column:
-        total = F.aggregate(_pairs(word["value"]), F.lit(0.0), lambda s, pair: s + F.element_at(table, pair))
-        return total > least_ratio * (F.length(word["value"]) - 1)
+        value = word["value"]
+        model = _alphabet(value) * (SYMBOLS * SYMBOLS)
+        total = F.aggregate(_pairs(value), F.lit(0.0), lambda s, pair: s + F.element_at(table, model + pair))
+        return ~value.rlike(NUMBER) & (total > least_ratio)
 
     return scanned.select(
         "doc_id", "base", F.array_sort(F.concat("base", F.filter("words", looks_random))).alias("spans")

@@ -218,6 +218,39 @@ def test_secrets(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def plain_spans(text):
+    """Spans of the patterns, by the regular expressions of Python."""
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    found = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+
+def test_secrets_of_any_alphabet(spark):
+    # All credentials here are made up for the test.
+    draw = random.Random(8)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = ["0123456789abcdef", "0123456789ABCDEF", lower, lower + digits, lower.upper() + digits]
+    alphabets += [lower + lower.upper() + digits, lower + lower.upper() + digits + "+/"]
+    texts = {}
+    for i in range(700):
+        key = "".join(draw.choices(alphabets[i % 7], k=24))
+        texts[i] = f"the {key} is new"
+    ordinary = range(1000, 3000)
+    for i in ordinary:
+        join = ["", "_", "-", "/"][i % 4]
+        name = join.join(draw.choices(["thing", "other", "with", "account", "reading", "station", "number", "table"], k=5))
+        texts[i] = f"{name.upper() if i % 9 == 0 else name} {draw.randrange(10**15, 10**16)} ApiKey='{'x7' * (i % 6)}'"
+    found = secrets.find_secrets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    rows = {r["doc_id"]: r for r in found.select("doc_id", *[secrets.describe(c).alias(c) for c in ("base", "spans")]).collect()}
+    assert all(rows[i]["base"] == plain_spans(text) for i, text in texts.items())
+    for kind in range(7):
+        caught = [rows[i]["spans"] == "random:4:28" for i in range(kind, 700, 7)]
+        assert sum(caught) >= 90, alphabets[kind]
+    assert sum("random" in rows[i]["spans"] for i in ordinary) <= len(ordinary) / 200
+
+
 def test_token_counts_and_pieces(documents, texts, nothing):
     from tokenizers import Tokenizer
 
