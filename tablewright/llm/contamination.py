@@ -6,6 +6,7 @@ through it, which gives at each word the longest run ending there that an item h
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -238,3 +239,37 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without the contaminated ones; same columns."""
     searched, found = find_contamination(documents, benchmark)
     return searched.where(~is_contaminated(found)).select(*documents.columns)
+
+
+# A word of a text as it stands, before lower-casing.
+_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+
+
+def _cut(text: str, spans: list[dict[str, int]]) -> str:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    places = [word.span() for word in _WORD.finditer(text)]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at : places[span["first"]][0]])
+        at = places[span["last"]][1]
+    return "".join([*kept, text[at:]])
+
+
+def remove_passages(documents: DataFrame, benchmark: DataFrame, most_words: int = WINDOW, share: int = 20) -> DataFrame:
+    """The documents, their texts without passages of the benchmark; same columns and rows.
+
+    A passage goes if it has over ``most_words`` words, and every passage goes where together they are
+    at least one in ``share`` of a text's words. What stands around a passage stays as it is, so two spaces may
+    meet. Null and empty texts stay.
+    """
+    searched, found = find_contamination(documents, benchmark)
+    spans = F.col(found)["spans"]
+    long = F.filter(spans, lambda s: s["last"] - s["first"] + 1 > most_words)
+    searched = searched.withColumn(found, F.when(is_contaminated(found, share), spans).otherwise(long))
+
+    def cut(rows: pa.RecordBatch) -> tuple[pa.Array]:
+        pairs = zip(rows.column("text").to_pylist(), rows.column(found).to_pylist(), strict=True)
+        return (pa.array([_cut(text, gone) if gone else text for text, gone in pairs], pa.string()),)
+
+    searched, left = annotate(searched, "text string", cut)
+    return searched.withColumn("text", F.col(left)["text"]).select(*documents.columns)

@@ -200,6 +200,35 @@ def test_benchmark_passages(spark, documents, texts, nothing, block_words):
     assert contamination.drop_contaminated(documents, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_passages_are_removed(spark, documents, nothing):
+    item, short = prose(70, 30), prose(71, 13)
+    long_text = prose(72, 2000)
+    rows = [
+        (1, f"Before, {' '.join(item).upper()}! After.", "xx"),
+        (2, " ".join([*long_text[:900], *short, *long_text[900:]]), None),
+        (3, " ".join([*long_text[:5], *item[3:20], "é", *long_text[5:]]), None),
+        (4, None, None),
+        (5, "", None),
+        (None, " ".join(short), "own"),
+    ]
+    benchmark = spark.createDataFrame([("a", " ".join(item)), ("b", ", ".join(short)), (None, None)], "item_id string, text string")
+    texts = spark.createDataFrame(rows, "doc_id long, text string, found string")
+    cleaned = contamination.remove_passages(texts, benchmark)
+    assert cleaned.columns == texts.columns
+    got = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    # The second text is long, and its only passage no longer than allowed.
+    assert got == {
+        1: "Before, ! After.",
+        2: rows[1][1],
+        3: " ".join([*long_text[:5], "", "é", *long_text[5:]]),
+        4: None,
+        5: "",
+        None: "",
+    }
+    assert contamination.remove_passages(nothing, benchmark).count() == 0
+    assert contamination.remove_passages(documents, benchmark.limit(0)).count() == documents.count()
+
+
 def test_secrets(spark, nothing):
     # All credentials here are made up for the test.
     draw = random.Random(3)
