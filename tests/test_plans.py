@@ -72,3 +72,15 @@ def test_profiles_are_single_pass(spark, sf001):
     assert plan.count("FileScan parquet") == 1
     plan = plan_text(catalog.books_missing_profile(spark, sf001), "simple")
     assert plan.count("FileScan parquet") == 1
+
+
+def test_sampling_by_language_keeps_ratings_apart_from_languages(spark, sf001):
+    # One language may hold most ratings, so they must not be gathered by it.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(catalog.stratified_rating_sample(spark, sf001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [language_code" not in plan
+    assert "ShuffledHashJoin [book_id" in plan
