@@ -167,8 +167,12 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """Distinct rows that occur more than once (NULL equal to NULL), with their count."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias(copies)).where(F.col(copies) > 1)
+    """Distinct rows that occur more than once (NULL equal to NULL), with their count.
+
+    Copies are rare, so rows are brought together before they are counted: counting within each
+    task first would hold nearly every row of its input in memory.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count("*").alias(copies)).where(F.col(copies) > 1)
 
 
 def book_status(books: DataFrame) -> DataFrame:

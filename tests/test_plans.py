@@ -84,3 +84,12 @@ def test_sampling_by_language_keeps_ratings_apart_from_languages(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin [language_code" not in plan
     assert "ShuffledHashJoin [book_id" in plan
+
+
+def grouped_before_they_meet(df) -> bool:
+    """Whether tasks group the rows that they read, before rows of a group are brought together."""
+    return "Aggregate" in plan_text(df, "simple").rsplit("Exchange", 1)[1]
+
+
+def test_duplicate_rows_meet_before_they_are_counted(spark, sf001):
+    assert not grouped_before_they_meet(catalog.duplicate_rating_rows(spark, sf001))
