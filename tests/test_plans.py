@@ -10,6 +10,7 @@ import pytest
 
 from tablewright.__main__ import jobs
 from tablewright.operators import catalog as cat
+from tablewright.operators import reader_scores
 from tablewright.plans import catalog, lyrics, models
 from tablewright.sources import read_table
 
@@ -93,3 +94,11 @@ def grouped_before_they_meet(df) -> bool:
 
 def test_duplicate_rows_meet_before_they_are_counted(spark, sf001):
     assert not grouped_before_they_meet(catalog.duplicate_rating_rows(spark, sf001))
+
+
+@pytest.mark.parametrize("scores", [reader_scores.top_places_certainty])
+def test_repeated_reader_ratings_meet_before_they_are_grouped(spark, monkeypatch, scores):
+    kept = []
+    monkeypatch.setattr(reader_scores, "checkpoint_shared", lambda df: kept.append(df) or df.localCheckpoint())
+    scores(spark.createDataFrame([(1, 1, 4), (1, 1, 4), (2, 1, 5)], "user_id long, book_id long, rating int"))
+    assert not grouped_before_they_meet(kept[0])
