@@ -96,7 +96,7 @@ def test_duplicate_rows_meet_before_they_are_counted(spark, sf001):
     assert not grouped_before_they_meet(catalog.duplicate_rating_rows(spark, sf001))
 
 
-@pytest.mark.parametrize("scores", [reader_scores.top_places_certainty])
+@pytest.mark.parametrize("scores", [reader_scores.fair_book_scores, reader_scores.top_places_certainty])
 def test_repeated_reader_ratings_meet_before_they_are_grouped(spark, monkeypatch, scores):
     kept = []
     monkeypatch.setattr(reader_scores, "checkpoint_shared", lambda df: kept.append(df) or df.localCheckpoint())
