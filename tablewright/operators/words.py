@@ -149,22 +149,26 @@ def lower_words(text: str | Column) -> Column:
 
 
 def positional_index(lines: DataFrame) -> DataFrame:
-    """``word, line_id, file_name, line_no, places``: where in a line each of its words stands."""
+    """``word, line_id, file_name, line_no, places``: where in a line each of its words stands.
+
+    Few words repeat within a line, so their places meet before they are gathered.
+    """
     placed = lines.select("line_id", "file_name", "line_no", F.posexplode(lower_words("value")).alias("place", "word"))
-    return placed.groupBy("word", "line_id", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
+    return placed.repartition("word", "line_id").groupBy("word", "line_id", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
 
 
 def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
     """Lines that contain any of the ``phrases``, and how many times: ``phrase, line_id, file_name, line_no, n_matches``.
 
     ``index`` is that of :func:`positional_index`; only the rows of the phrases' words are read. A
-    phrase begins at a place if each of its words stands as far behind it as in the phrase.
+    phrase begins at a place if each of its words stands as far behind it as in the phrase. The
+    index keeps the words of a line apart, so they are brought together by line before places are compared.
     """
     given = index.sparkSession.createDataFrame([(phrase,) for phrase in dict.fromkeys(phrases)], "phrase string")
     parts = given.select("phrase", F.size(lower_words("phrase")).alias("n"), F.posexplode(lower_words("phrase")).alias("behind", "word"))
     wanted = [row["word"] for row in parts.select("word").distinct().collect()]
-    places = index.where(F.col("word").isin(wanted)).join(parts, "word")
     line = ("phrase", "line_id", "file_name", "line_no")
+    places = index.where(F.col("word").isin(wanted)).join(F.broadcast(parts), "word").repartition(*line)
     starts = places.select(*line, "n", "behind", F.explode("places").alias("place")).groupBy(*line, "n", (F.col("place") - F.col("behind")).alias("start"))
     whole = starts.agg(F.count("*").alias("found")).where("found = n")
     return whole.groupBy(*line).agg(F.count("*").alias("n_matches"))

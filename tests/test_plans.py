@@ -10,7 +10,7 @@ import pytest
 
 from tablewright.__main__ import jobs
 from tablewright.operators import catalog as cat
-from tablewright.operators import reader_scores
+from tablewright.operators import reader_scores, words
 from tablewright.plans import catalog, lyrics, models
 from tablewright.sources import read_table
 
@@ -102,3 +102,12 @@ def test_repeated_reader_ratings_meet_before_they_are_grouped(spark, monkeypatch
     monkeypatch.setattr(reader_scores, "checkpoint_shared", lambda df: kept.append(df) or df.localCheckpoint())
     scores(spark.createDataFrame([(1, 1, 4), (1, 1, 4), (2, 1, 5)], "user_id long, book_id long, rating int"))
     assert not grouped_before_they_meet(kept[0])
+
+
+def test_words_of_a_line_meet_before_places_are_gathered(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "so it is so")], "line_id long, file_name string, line_no int, value string")
+    index = words.positional_index(lines)
+    assert not grouped_before_they_meet(index)
+    found = words.find_phrases(index.localCheckpoint(), ["it is", "so"])
+    assert plan_text(found, "simple").count("Exchange hashpartitioning") == 1
+    assert sorted((row["phrase"], row["n_matches"]) for row in found.collect()) == [("it is", 1), ("so", 2)]
