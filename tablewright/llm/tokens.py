@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.frames import annotate
 from tablewright.llm.text_arrays import slices
-from tablewright.llm.workers import kept_by_worker, task
+from tablewright.llm.workers import give_back, kept_by_worker, task
 
 # Unicode's white space, as in the splitting pattern of byte-level vocabularies.
 WHITE = "\t-\r \x85\xa0  -     　"
@@ -159,7 +159,9 @@ class TokenEncoder:
 
 @kept_by_worker
 def _encoder(tokenizer_json: str, remembered: int) -> TokenEncoder:
-    return TokenEncoder(tokenizer_json, remembered)
+    made = TokenEncoder(tokenizer_json, remembered)
+    give_back()  # what reading the file took
+    return made
 
 
 def token_pieces(
@@ -176,7 +178,7 @@ def token_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(source)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, size=LARGE_SLICE):
+        for rows in slices(batches):
             ids, offsets = _encoder(shared.value, remembered).encode(pc.fill_null(rows.column("text"), "").to_pylist())
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))

@@ -7,6 +7,7 @@ only holds in reserve, or for an operator that has ended, is missing elsewhere o
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,10 +27,12 @@ def kept_by_worker(make: Callable) -> Callable:
 
 @lru_cache(maxsize=1)
 def use_one_core() -> None:
-    """Keep numpy's matrix products to the one core that a task has, if its library can be told so.
+    """Keep matrix products and tokenizers to the one core that a task has, if numpy's library can be told so.
 
-    More threads would take the cores of other tasks, and mostly wait for each other.
+    More threads would take the cores of other tasks, and mostly wait for each other. Each would
+    also hold memory of its own.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     for path in Path(np.__file__).parent.parent.glob("numpy.libs/*openblas*"):
         library = ctypes.CDLL(str(path))
         for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads"):

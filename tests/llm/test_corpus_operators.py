@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import (
@@ -26,6 +27,7 @@ from tablewright.llm import (
     tokens,
 )
 from tablewright.llm.text_arrays import mix
+from tablewright.llm.workers import task
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, found int"
 
@@ -399,3 +401,12 @@ def test_shards(documents, texts, nothing, tmp_path):
 
 def test_mix_is_a_bijection_on_small_numbers():
     assert len(np.unique(mix(np.arange(100_000, dtype=np.uint64)))) == 100_000
+
+
+def test_tokenizers_keep_to_the_core_of_their_task(spark):
+    def setting(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([os.environ.get("TOKENIZERS_PARALLELISM")])], ["parallel"])
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(task(setting), "parallel string").collect()
+    assert [r["parallel"] for r in rows] == ["false"]
