@@ -35,6 +35,8 @@ CONTEXT = 5
 WIDTH = 16
 BATCH = 2048
 NOISE = 64
+# Rows of scores worked on at once: with those of a class of MEMBERS they stay in a core's cache.
+ROWS = 256
 # Texts are handled in slices of so many bytes: each class should occur many times in one.
 SLICE = 1 << 21
 # Each round of training reads its part of the training documents, all rounds together every one.
@@ -124,6 +126,44 @@ class Vocabulary:
         return np.where(here, self.places[at], self.of_ending[endings]), np.where(here, self.counts[at], -1)
 
 
+def sums_by_key(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each key below ``size`` the sum of the rows of ``values`` that have it, once for each time.
+
+    A row has one key or several. Keys and rows are few enough to sort them as one number.
+    """
+    n = np.int32(len(values))
+    pairs = np.sort((keys.reshape(n, -1).astype(np.int32) * n + np.arange(n, dtype=np.int32)[:, None]).ravel())
+    keys = pairs // n
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    total = np.zeros((size, values.shape[1]), np.float32)
+    total[keys[starts]] = np.add.reduceat(values.take(pairs - keys * n, 0), starts)
+    return total
+
+
+def sigmoid(scores: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-scores)), in place."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5
+    return scores
+
+
+def with_ones(rows: np.ndarray) -> np.ndarray:
+    """``rows`` with a last column of ones, which a bias is multiplied by."""
+    return np.c_[rows, np.ones(len(rows), np.float32)]
+
+
+def log_shares(context: np.ndarray, weights: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """log of the share that exp(score) of column ``own`` has among all columns, by row."""
+    out, ones = np.empty(len(own), np.float32), np.ones(weights.shape[1], np.float32)
+    for i in range(0, len(own), ROWS):
+        scores = context[i : i + ROWS] @ weights
+        mine = scores[np.arange(len(scores)), own[i : i + ROWS]]
+        out[i : i + ROWS] = mine - np.log(np.exp(scores, out=scores) @ ones)
+    return out
+
+
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     """Everything here has a fixed bound: SHARED words, and one row for each ending."""
     least, held = 1, 0
@@ -195,56 +235,45 @@ class Model:
         return own
 
     def context(self, before: np.ndarray) -> np.ndarray:
-        total = self.inputs[before[:, 0]]
+        total = self.inputs.take(before[:, 0], 0)
         for i in range(1, CONTEXT):
-            total += self.inputs[before[:, i]]
-        return total / CONTEXT
+            total += self.inputs.take(before[:, i], 0)
+        total /= CONTEXT
+        return total
 
     def runs(self, places: np.ndarray) -> Iterator[tuple[slice, int, int]]:
         """Parts of the sorted ``places`` that lie in one class of several, with the class's places."""
         edges = np.searchsorted(places, self.firsts)
         for i in np.flatnonzero((np.diff(self.firsts) > 1) & (np.diff(edges) > 0)):
-            for at in range(edges[i], edges[i + 1], BATCH):
-                yield slice(at, min(at + BATCH, edges[i + 1])), self.firsts[i], self.firsts[i + 1]
+            yield slice(edges[i], edges[i + 1]), self.firsts[i], self.firsts[i + 1]
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """log P of each place: that of its class, plus that of the place in it."""
-        context = self.context(before)
-        out = np.empty(len(classes), np.float32)
-        for i in range(0, len(classes), BATCH):
-            scores = context[i : i + BATCH] @ self.outputs.T + self.bias
-            own = classes[i : i + BATCH]
-            out[i : i + BATCH] = scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
+        context = with_ones(self.context(before))
+        out = log_shares(context, np.c_[self.outputs, self.bias].T, classes)
         order = np.argsort(places, kind="stable")
-        context, places = context[order], places[order]
+        context, places = context.take(order, 0), places[order]
         inside = np.zeros(len(places), np.float32)
+        weights = np.c_[self.inner, self.inner_bias]
         for run, first, last in self.runs(places):
-            scores = context[run] @ self.inner[first:last].T + self.inner_bias[first:last]
-            inside[run] = scores[np.arange(len(scores)), places[run] - first] - np.log(np.exp(scores).sum(1))
+            inside[run] = log_shares(context[run], weights[first:last].T, places[run] - first)
         out[order] += inside
         return out
 
     def train(self, before: np.ndarray, symbols: np.ndarray, squares: list[np.ndarray], draw: np.random.Generator) -> None:
         """One step of noise-contrastive estimation for classes, with step sizes by past gradients."""
-        rows = np.arange(len(symbols))
         noise = draw.choice(self.classes, NOISE, p=self.frequency / self.frequency.sum(dtype=np.float64))
-        context = self.context(before)
-        offset = np.log(NOISE * self.frequency)
-        true = (context * self.outputs[symbols]).sum(1) + (self.bias - offset)[symbols]
-        false = context @ self.outputs[noise].T + (self.bias - offset)[noise]
+        context = with_ones(self.context(before))
+        weights = np.c_[self.outputs, self.bias - np.log(NOISE * self.frequency)]
+        own, others = weights.take(symbols, 0), weights[noise]
         # Gradient of the log-likelihood of telling data from noise, by score.
-        error = np.zeros((len(symbols), self.classes), np.float32)
-        counted = np.zeros((NOISE, self.classes), np.float32)
-        counted[np.arange(NOISE), noise] = 1
-        error -= (1 / (1 + np.exp(-false))) @ counted
-        error[rows, symbols] += 1 / (1 + np.exp(true))
-        back = error @ self.outputs / CONTEXT
-        used = np.zeros((len(symbols), self.classes + 1), np.float32)
-        for i in range(CONTEXT):
-            used[rows, before[:, i]] += 1
-        for value, square, step in zip(
-            self.parameters[:3], squares, (used.T @ back, error.T @ context, error.sum(0)), strict=True
-        ):
+        true = sigmoid(-np.einsum("ij,ij->i", context, own))[:, None]
+        false = sigmoid(context @ others.T)
+        back = (true * own - false @ others)[:, :-1] / CONTEXT
+        out = sums_by_key(symbols, true * context, self.classes)
+        np.subtract.at(out, noise, false.T @ context)
+        used = sums_by_key(before, back, self.classes + 1)
+        for value, square, step in zip(self.parameters[:3], squares, (used, out[:, :-1], out[:, -1]), strict=True):
             step /= len(symbols)
             square += step * step
             value += RATE * step / np.sqrt(square + 1e-8)
@@ -256,19 +285,23 @@ class Model:
         would miss most of the rarer words and weigh too much on the others.
         """
         order = np.argsort(places, kind="stable")
-        places, context = places[order], self.context(before[order])
+        places, context = places[order], with_ones(self.context(before.take(order, 0)))
         drawn = NOISE * self.inner_noise
-        offset = self.inner_bias - np.log(drawn)
-        error = 1 / (1 + np.exp((context * self.inner[places]).sum(1) + offset[places]))
+        weights = np.c_[self.inner, self.inner_bias - np.log(drawn)]
+        error = sigmoid(-np.einsum("ij,ij->i", context, weights.take(places, 0)))[:, None]
         starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-        change = np.zeros((len(self.inner), WIDTH + 1), np.float32)
-        change[places[starts]] = np.add.reduceat(np.c_[context * error[:, None], error], starts)
+        change = np.zeros_like(weights)
+        change[places[starts]] = np.add.reduceat(context * error, starts)
         change[self.firsts[:-1][np.diff(self.firsts) == 1]] = 0
         for run, first, last in self.runs(places):
-            false = 1 / (1 + np.exp(-(context[run] @ self.inner[first:last].T + offset[first:last])))
-            false *= drawn[first:last]
-            change[first:last, :-1] -= false.T @ context[run]
-            change[first:last, -1] -= false.sum(0)
+            # As sigmoid(x) is (1 + tanh(x / 2)) / 2, the sums need one pass over the scores.
+            half = weights[first:last].T / 2
+            false = np.tile(context[run].sum(0), (last - first, 1))
+            for i in range(run.start, run.stop, ROWS):
+                part = context[i : min(i + ROWS, run.stop)]
+                scores = part @ half
+                false += np.tanh(scores, out=scores).T @ part
+            change[first:last] -= drawn[first:last, None] / 2 * false
         for value, square, step in zip((self.inner, self.inner_bias), squares, (change[:, :-1], change[:, -1]), strict=True):
             square += step * step
             value += INNER_RATE * step / np.sqrt(square + 1)

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -357,6 +358,28 @@ def test_probabilities_of_all_words_add_up_to_one(documents, texts, monkeypatch)
     assert np.allclose(share, vocabulary.place_tokens[shared] + 0.5 * (vocabulary.place_words[shared] + 1))
 
 
+def test_scores_of_few_rows_are_held_at_once():
+    single, members = 600, 400
+    places = single + members
+    vocabulary = language_model.Vocabulary(
+        words=np.arange(places, dtype=np.uint64), counts=np.ones(places, np.int64), places=np.arange(places),
+        of_ending=np.full(1 << 16, places - 1), firsts=np.r_[np.arange(single + 1), places],
+        place_tokens=np.ones(places), place_words=np.ones(places), tokens=places, distinct=places,
+    )
+    model, draw = language_model.Model(vocabulary), np.random.default_rng(5)
+    before = draw.integers(0, model.classes + 1, (8192, language_model.CONTEXT))
+    found = draw.integers(0, places, len(before))
+    for step in (
+        lambda: model.train_inner(before, found, [np.zeros_like(p) for p in model.parameters[3:]]),
+        lambda: model.log_probabilities(before, vocabulary.class_of(found), found),
+    ):
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 6e6, "scores that leave the processor's cache make every pass over them slow"
+
+
 def test_base_scores_follow_word_counts(documents, texts):
     training = documents.where("doc_id % 2 = 0")
 
