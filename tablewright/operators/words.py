phrase_search: gather places within ranges of words, in tasks of a bounded size

Symptom: Building the index and searching it wrote temporary data to disk once tasks held more words than fit in memory, and each task held more as the text grew.
Evidence: Over 40 times the text of sf0.1 (145 MB, 8 cores, 4 GB heap, event log) 4619 MB were spilled. Grouping the places of each word held a whole partition, and it ran twice, because the ranges of the index were sampled from its result.
Fix: Words go to their ranges first, in as many tasks as the text needs, and their places are grouped there. The search likewise takes more tasks when the phrases' words are frequent. The rows stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1008 s, shuffle 4.76 -> 3.19 GB, spill 1.75 -> 0.00 GB, read 0.33 -> 0.59 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 739 -> 118 MB; at 6 GB of input CPU 7088 -> 5049 s, shuffle 29.53 -> 20.92 GB, spill 25.16 -> 0.55 GB, read 1.94 -> 3.45 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1477 -> 1208 MB; with hot keys, at 1 GB of input CPU 1326 -> 1027 s, shuffle 4.81 -> 3.18 GB, spill 1.77 -> 0.00 GB, read 0.33 -> 0.59 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 739 -> 118 MB.

@@ -19,6 +19,11 @@ from tablewright.functions.text import (
     tokenize,
 )
 
+# A task indexes about so many bytes of text, whose words take some twenty times as much memory.
+INDEXED_BYTES = 2 << 20
+# A task compares the places of about so many words with those of phrases.
+COMPARED_WORDS = 100_000
+
 
 def count_tokens(df: DataFrame, tokens: Column, keys: tuple[str, ...] = (), out: str = "word") -> DataFrame:
     """Occurrences of each token (per ``keys``): explode, then group and count."""
@@ -148,13 +153,24 @@ def lower_words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), ASCII_WHITESPACE), lambda word: word != "")
 
 
+def tasks_for(amount: int, share: int, df: DataFrame) -> int:
+    """How many tasks take ``amount`` in parts of about ``share``; no fewer than can run at once."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-amount // share))
+
+
+def text_bytes(lines: DataFrame) -> int:
+    """Bytes of text in all ``lines``."""
+    return lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+
+
 def positional_index(lines: DataFrame) -> DataFrame:
     """``word, line_id, file_name, line_no, places``: where in a line each of its words stands.
 
-    Few words repeat within a line, so their places meet before they are gathered.
+    Words go to ranges of words and lines first, and their places are gathered there.
     """
     placed = lines.select("line_id", "file_name", "line_no", F.posexplode(lower_words("value")).alias("place", "word"))
-    return placed.repartition("word", "line_id").groupBy("word", "line_id", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
+    ranges = placed.repartitionByRange(tasks_for(text_bytes(lines), INDEXED_BYTES, lines), "word", "line_id")
+    return ranges.groupBy("word", "line_id", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
 
 
 def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
@@ -162,13 +178,15 @@ def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
 
     ``index`` is that of :func:`positional_index`; only the rows of the phrases' words are read. A
     phrase begins at a place if each of its words stands as far behind it as in the phrase. The
-    index keeps the words of a line apart, so they are brought together by line before places are compared.
+    index keeps the words of a line apart, so they are brought together by line before places are compared,
+    in more tasks where the phrases' words are more frequent.
     """
     given = index.sparkSession.createDataFrame([(phrase,) for phrase in dict.fromkeys(phrases)], "phrase string")
     parts = given.select("phrase", F.size(lower_words("phrase")).alias("n"), F.posexplode(lower_words("phrase")).alias("behind", "word"))
     wanted = [row["word"] for row in parts.select("word").distinct().collect()]
     line = ("phrase", "line_id", "file_name", "line_no")
-    places = index.where(F.col("word").isin(wanted)).join(F.broadcast(parts), "word").repartition(*line)
-    starts = places.select(*line, "n", "behind", F.explode("places").alias("place")).groupBy(*line, "n", (F.col("place") - F.col("behind")).alias("start"))
+    places = index.where(F.col("word").isin(wanted)).join(F.broadcast(parts), "word")
+    by_line = places.repartition(tasks_for(places.count(), COMPARED_WORDS, index), *line)
+    starts = by_line.select(*line, "n", "behind", F.explode("places").alias("place")).groupBy(*line, "n", (F.col("place") - F.col("behind")).alias("start"))
     whole = starts.agg(F.count("*").alias("found")).where("found = n")
     return whole.groupBy(*line).agg(F.count("*").alias("n_matches"))

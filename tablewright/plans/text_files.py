@@ -201,7 +201,7 @@ def save_positional_index(lines: DataFrame, dst: str) -> DataFrame:
 
     A search for a few words reads the parts of the files that hold them.
     """
-    index = words.positional_index(lines).repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id")
+    index = words.positional_index(lines).sortWithinPartitions("word", "line_id")
     publish(index, dst)
     return read_published(lines.sparkSession, dst)
 

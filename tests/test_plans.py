@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tablewright.__main__ import jobs
 from tablewright.operators import catalog as cat
 from tablewright.operators import reader_scores, words
@@ -111,3 +113,35 @@ def test_words_of_a_line_meet_before_places_are_gathered(spark):
     found = words.find_phrases(index.localCheckpoint(), ["it is", "so"])
     assert plan_text(found, "simple").count("Exchange hashpartitioning") == 1
     assert sorted((row["phrase"], row["n_matches"]) for row in found.collect()) == [("it is", 1), ("so", 2)]
+
+
+LINES = "line_id long, file_name string, line_no int, value string"
+
+
+def rows_by_task(df) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_text_is_indexed_and_searched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(words, "INDEXED_BYTES", 60)
+    monkeypatch.setattr(words, "COMPARED_WORDS", 40)
+    lines = spark.createDataFrame([(n, "a", n, "so it is so it was") for n in range(200)], LINES)
+    index = words.positional_index(lines)
+    sizes = rows_by_task(index)
+    assert sum(sizes) == 800 and max(sizes) <= 60
+    found = words.find_phrases(index.localCheckpoint(), ["so it"])
+    sizes = rows_by_task(found)
+    assert sum(sizes) == 200 and max(sizes) <= 60
+    assert {row["n_matches"] for row in found.collect()} == {2}
+
+
+def test_places_of_repeated_empty_and_unnumbered_lines(spark):
+    rows = [(1, "a", 1, "so it so"), (1, "a", 1, "so it so"), (1, "b", 1, "it"), (2, "a", 2, None), (3, "a", 3, " \t"), (None, None, None, "So it")]
+    index = words.positional_index(spark.createDataFrame(rows, LINES)).localCheckpoint()
+    assert {(r["word"], r["line_id"], r["file_name"], *sorted(r["places"])) for r in index.collect()} == {
+        ("so", 1, "a", 0, 0, 2, 2), ("it", 1, "a", 1, 1), ("it", 1, "b", 0), ("so", None, None, 0), ("it", None, None, 1)
+    }
+    assert index.count() == 5
+    found = words.find_phrases(index, ["so it"]).where("line_id is null")
+    assert [tuple(r) for r in found.collect()] == [("so it", None, None, None, 1)]
+    assert words.positional_index(spark.createDataFrame([], LINES)).count() == 0
