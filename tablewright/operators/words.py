text_search_index: gather lines within pages of a file, in tasks of a bounded size

Symptom: Building the word index wrote temporary data to disk once tasks held more words than fit in memory, and each task held more as the text grew.
Evidence: Over 40 times the text of sf0.1 (145 MB, 8 cores, 4 GB heap, event log) 1562 MB were spilled. The tasks that read the text grouped all its words by line, which hardly reduced them, and the steps after that ran in a fixed number of tasks.
Fix: Pages of 500 lines are dealt out in as many tasks as the text needs. The lines of a word are gathered within a page, then within the file, so that a word found all over a large file reaches its last task as few rows. The index stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 972 s, shuffle 4.06 -> 2.57 GB, spill 0.81 -> 0.00 GB, read 0.44 -> 0.70 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 638 -> 109 MB; at 6 GB of input CPU 5937 -> 4813 s, shuffle 26.51 -> 16.94 GB, spill 4.77 -> 0.00 GB, read 3.15 -> 4.60 GB, longest task 115 -> 8 s, peak JVM execution memory of a task 2315 -> 252 MB; with hot keys, at 1 GB of input CPU 1142 -> 991 s, shuffle 3.71 -> 2.35 GB, spill 0.77 -> 0.07 GB, read 0.43 -> 0.69 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 638 -> 109 MB.

@@ -21,6 +21,8 @@ from tablewright.functions.text import (
 
 # A task indexes about so many bytes of text, whose words take some twenty times as much memory.
 INDEXED_BYTES = 2 << 20
+# Words are gathered within so many lines of a file before the whole file.
+PAGE_LINES = 500
 # A task compares the places of about so many words with those of phrases.
 COMPARED_WORDS = 100_000
 
@@ -107,18 +109,21 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
 def word_index(lines: DataFrame) -> DataFrame:
     """For every lower-cased word and file: the lines that hold it, and how often it occurs.
 
-    Words are separated by ASCII white space; punctuation stays. Repeats within a line are
-    counted before the lines of a word are gathered.
+    Words are separated by ASCII white space; punctuation stays. They are first gathered within pages of a
+    file, so that few rows are left of a word found all over a large one. Rows come in ranges of words and files.
     """
-    per_line = (
-        lines.select("file_name", "line_no", F.explode(F.split(F.lower("value"), ASCII_WHITESPACE)).alias("word"))
+    tasks = tasks_for(text_bytes(lines), INDEXED_BYTES, lines)
+    number = F.col("line_no").cast("int")
+    paged = lines.select("file_name", number.alias("line_no"), F.floor(number / PAGE_LINES).alias("page"), "value")
+    found = (
+        paged.repartition(tasks, "file_name", "page")
+        .select("file_name", "page", "line_no", F.explode(F.split(F.lower("value"), ASCII_WHITESPACE)).alias("word"))
         .where("word != ''")
-        .groupBy("word", "file_name", "line_no")
-        .agg(F.count("*").alias("n"))
-    )
-    return per_line.groupBy("word", "file_name").agg(
-        F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("line_nos"), F.sum("n").alias("n_occurrences")
     )
+    on_page = found.groupBy("word", "file_name", "page").agg(F.collect_set("line_no").alias("on_page"), F.count("*").alias("n"))
+    line_nos = F.sort_array(F.flatten(F.collect_list("on_page"))).alias("line_nos")
+    in_file = on_page.repartition(tasks, "word", "file_name").groupBy("word", "file_name").agg(line_nos, F.sum("n").alias("n_occurrences"))
+    return in_file.repartitionByRange(tasks, "word", "file_name")
 
 
 def approx_top_words(lines: DataFrame, k: int = 20, col: str = "value") -> DataFrame:

@@ -88,7 +88,7 @@ def save_word_index(lines: DataFrame, dst: str, store: StoreSettings | None = No
 
     A look-up (``where word = ...``) opens only the part of one file that may hold the word.
     """
-    index = words.word_index(lines).repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    index = words.word_index(lines).sortWithinPartitions("word", "file_name")
     return publish(index, dst, store=store)
 
 

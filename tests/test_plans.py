@@ -145,3 +145,27 @@ def test_places_of_repeated_empty_and_unnumbered_lines(spark):
     found = words.find_phrases(index, ["so it"]).where("line_id is null")
     assert [tuple(r) for r in found.collect()] == [("so it", None, None, None, 1)]
     assert words.positional_index(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_more_text_is_indexed_by_word_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(words, "INDEXED_BYTES", 60)
+    lines = spark.createDataFrame([(n, f"file {n}", 1, "so it is so") for n in range(200)], LINES)
+    index = words.word_index(lines)
+    sizes = rows_by_task(index)
+    assert sum(sizes) == 600 and max(sizes) <= 60
+
+
+def test_a_word_all_over_a_large_file_is_one_row(spark):
+    n = 2 * words.PAGE_LINES + 5
+    lines = spark.createDataFrame([(i, "a", n - i, "so it so" if i % 2 else "so") for i in range(n)], LINES)
+    index = {row["word"]: row for row in words.word_index(lines).collect()}
+    assert index["so"]["line_nos"] == list(range(1, n + 1)) and index["so"]["n_occurrences"] == n + n // 2
+    assert index["it"]["line_nos"] == sorted(n - i for i in range(1, n, 2)) and index["it"]["n_occurrences"] == n // 2
+
+
+def test_words_of_repeated_empty_and_unnumbered_lines(spark):
+    rows = [(1, "a", 1, "so it"), (1, "a", 1, "so it"), (2, "a", 2, None), (3, "a", -3, "So"), (4, "a", None, "so"), (5, None, None, "it"), (6, "b", 1, " \t")]
+    index = words.word_index(spark.createDataFrame(rows, LINES))
+    assert sorted(tuple(r) for r in index.where("file_name is not null").collect()) == [("it", "a", [1], 2), ("so", "a", [-3, 1], 4)]
+    assert [tuple(r) for r in index.where("file_name is null").collect()] == [("it", None, [], 1)]
+    assert words.word_index(spark.createDataFrame([], LINES)).count() == 0
