phrase_search: deal out lines before splitting them into words

Symptom: Over 100 times the text of sf0.1, tasks that split the text into words for the index still wrote temporary data to disk.
Evidence: 1617 MB were spilled there (8 cores, 4 GB heap, event log): a task split all the text it had read, and its words take much more memory than the text.
Fix: Lines are dealt out first, in as many tasks as the text needs, and split there. The rows stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1008 s, shuffle 4.76 -> 3.19 GB, spill 1.75 -> 0.00 GB, read 0.33 -> 0.59 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 739 -> 118 MB; at 6 GB of input CPU 7088 -> 5049 s, shuffle 29.53 -> 20.92 GB, spill 25.16 -> 0.55 GB, read 1.94 -> 3.45 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1477 -> 1208 MB; with hot keys, at 1 GB of input CPU 1326 -> 1027 s, shuffle 4.81 -> 3.18 GB, spill 1.77 -> 0.00 GB, read 0.33 -> 0.59 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 739 -> 118 MB.

@@ -171,11 +171,14 @@ def text_bytes(lines: DataFrame) -> int:
 def positional_index(lines: DataFrame) -> DataFrame:
     """``word, line_id, file_name, line_no, places``: where in a line each of its words stands.
 
-    Words go to ranges of words and lines first, and their places are gathered there.
+    Lines are dealt out before they are split, since their words take much more memory than their text. Words
+    then go to ranges of words and lines, and their places are gathered there.
     """
-    placed = lines.select("line_id", "file_name", "line_no", F.posexplode(lower_words("value")).alias("place", "word"))
-    ranges = placed.repartitionByRange(tasks_for(text_bytes(lines), INDEXED_BYTES, lines), "word", "line_id")
-    return ranges.groupBy("word", "line_id", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
+    tasks = tasks_for(text_bytes(lines), INDEXED_BYTES, lines)
+    line = ("line_id", "file_name", "line_no")
+    text = lines.select(*line, "value").repartition(tasks, *line)
+    placed = text.select(*line, F.posexplode(lower_words("value")).alias("place", "word"))
+    return placed.repartitionByRange(tasks, "word", "line_id").groupBy("word", *line).agg(F.collect_list("place").alias("places"))
 
 
 def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:

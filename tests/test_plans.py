@@ -127,6 +127,8 @@ def test_more_text_is_indexed_and_searched_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(words, "COMPARED_WORDS", 40)
     lines = spark.createDataFrame([(n, "a", n, "so it is so it was") for n in range(200)], LINES)
     index = words.positional_index(lines)
+    # Lines are dealt out before they are split into words.
+    assert "Generate" not in plan_text(index, "simple").rsplit("Exchange", 1)[1]
     sizes = rows_by_task(index)
     assert sum(sizes) == 800 and max(sizes) <= 60
     found = words.find_phrases(index.localCheckpoint(), ["so it"])
